@@ -125,7 +125,7 @@ def dump_diff(raw: DataFrame) -> DataFrame:
     """
     rows = _with_ids(raw)
     payload = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in schemas.RAW_ACTIVITY_FIELDS])))
-    per_id = rows.groupBy("athlete_id", "file_name", "id").agg(payload.alias("_records"))
+    per_id = rows.groupBy("file_name", "id").agg(payload.alias("_records"))
     dump_list = rows.groupBy("file_name").agg(F.max("athlete_id").alias("AthleteID"),
                                               F.max("CapturedAt").alias("CapturedAt"))
     w = Window.partitionBy("AthleteID").orderBy(F.col("CapturedAt").asc_nulls_first(), "file_name")
