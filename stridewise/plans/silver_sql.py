@@ -128,3 +128,29 @@ dim_calendar AS (
          (year(d) * 100 + month(d)) = {RUN_MONTH} AS IsCurrentMonth
   FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
 )"""
+
+# The merged table of a later batch of dumps into an earlier one: equal to the
+# silver table over all rows, with LastUpdated telling which side last touched it.
+ACTIVITY_UPSERT = f"""WITH {SILVER_CTES}
+SELECT * REPLACE (CASE WHEN ActivityID IN (SELECT id FROM activity_records
+                                           WHERE landed_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+                       THEN {AS_OF} ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS LastUpdated)
+FROM stg_activities"""
+
+_STAR_COUNTS = """
+SELECT 'stg_activities' AS TableName, (SELECT count(*) FROM stg_activities) AS Rows, NULL::BIGINT AS CurrentRows,
+       NULL::BIGINT AS HistoricalRows, (SELECT count(*) FROM activity_records WHERE id IS NULL) AS RejectedRows
+UNION ALL SELECT 'stg_gears', (SELECT count(*) FROM stg_gears), NULL, NULL, NULL
+UNION ALL SELECT 'fct_activities', count(*), count(*) FILTER (WHERE SnapshotType = 'Current'),
+                 count(*) FILTER (WHERE SnapshotType = 'Historical'), NULL FROM fct_activities
+UNION ALL SELECT 'dim_gears', (SELECT count(*) FROM dim_gears), NULL, NULL, NULL
+UNION ALL SELECT 'fct_gears', count(*), count(*) FILTER (WHERE SnapshotType = 'Current'),
+                 count(*) FILTER (WHERE SnapshotType = 'Historical'), NULL FROM fct_gears
+UNION ALL SELECT 'dim_snapshot', count(*), count(*) FILTER (WHERE SnapshotType = 'Current'),
+                 count(*) FILTER (WHERE SnapshotType = 'Historical'), NULL FROM dim_snapshot
+UNION ALL SELECT 'dim_calendar',
+  (SELECT (make_date(year(max(d)), 12, 31) - make_date(year(min(d)), 1, 1)) + 1
+   FROM (SELECT ActivityDate AS d FROM fct_activities UNION ALL SELECT IngestedDate FROM fct_gears)), NULL, NULL, NULL"""
+
+LOAD_AUDIT = f"WITH {STAR_CTES} {_STAR_COUNTS}"
+REFRESH_STAR = LOAD_AUDIT
