@@ -11,22 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STAMP_PATTERN = r"_(\d{8}_\d{6})\.json$"
+_STAMP_TAIL = r"^_\d{8}_\d{6}\.json$"
 _LOCAL_START_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def capture_stamp(file_name: Column) -> Column:
-    """The ``yyyyMMdd_HHmmss`` stamp at the end of a landed file name, or NULL."""
-    stamp = F.regexp_extract(file_name, _STAMP_PATTERN, 1)
-    return F.when(stamp != "", stamp)
+    """The ``yyyyMMdd_HHmmss`` stamp ending a landed file name (``..._<stamp>.json``), or NULL.
+
+    Only the 21-character tail is examined, so the cost does not grow with the
+    length of the path. Stamps sort in time order as text.
+    """
+    tail = F.substring(file_name, -21, 21)
+    return F.when(tail.rlike(_STAMP_TAIL), F.substring(tail, 2, 15))
+
+
+def stamp_instant(stamp: Column) -> Column:
+    """A ``yyyyMMdd_HHmmss`` stamp as a UTC instant; NULL when it is not a valid time."""
+    def part(pos: int, n: int) -> Column:
+        return F.substring(stamp, pos, n).cast("int")
+
+    return F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                                part(14, 2).cast("decimal(8,6)"), F.lit("UTC"))
 
 
 def captured_at(file_name: Column) -> Column:
     """Capture instant encoded in a landed file name, read as UTC."""
-    return F.try_to_timestamp(
-        F.concat(capture_stamp(file_name), F.lit("+0000")), F.lit("yyyyMMdd_HHmmssZ")
-    )
+    return stamp_instant(capture_stamp(file_name))
 
 
 def parse_local_start(text: Column) -> Column:

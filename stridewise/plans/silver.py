@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridewise import schemas
 from stridewise.functions.numeric import metres_to_km
-from stridewise.functions.time import captured_at, parse_local_start
+from stridewise.functions.time import capture_stamp, captured_at, parse_local_start
 from stridewise.operators.dedup import dedup_latest, distinct_states
 from stridewise.operators.history import scd2_history
 from stridewise.plans.params import instant
@@ -49,13 +49,15 @@ def conform_activities(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest_capture_first() -> list:
-    return [F.col("CapturedAt").desc_nulls_last(), F.col("_landed_at").desc_nulls_last()]
+def latest_records(raw: DataFrame) -> DataFrame:
+    """One raw record per activity id: newest capture, then latest landing, then any whole record.
 
-
-def latest_activities(conformed: DataFrame) -> DataFrame:
-    """One row per ActivityID: newest capture, then latest landing, then any whole record."""
-    return dedup_latest(conformed, ["ActivityID"], newest_capture_first())
+    Capture stamps order as text, so the choice is made on raw columns; parsing
+    and typing then run only on the surviving rows, after the shuffle.
+    """
+    keyed = raw.where(F.col("id").isNotNull()).withColumn("_stamp", capture_stamp(F.col("file_name")))
+    latest = dedup_latest(keyed, ["id"], [F.col("_stamp").desc_nulls_last(), F.col("landed_at").desc_nulls_last()])
+    return latest.drop("_stamp")
 
 
 def silver_activities(raw: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
@@ -63,8 +65,7 @@ def silver_activities(raw: DataFrame, as_of: str | datetime | None = None) -> Da
 
     Rows with a NULL id cannot be merged and are left out (see ``rejected_activities``).
     """
-    conformed = conform_activities(raw.where(F.col("id").isNotNull()))
-    latest = latest_activities(conformed)
+    latest = conform_activities(latest_records(raw))
     return latest.select(*ACTIVITY_COLUMNS[:-1], instant(as_of).alias("LastUpdated"))
 
 

@@ -38,9 +38,9 @@ stg_activities AS (
   FROM silver_src
   QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY cap DESC NULLS LAST, landed_at DESC NULLS LAST,
-      athlete_id, external_id, StartDateTime, timezone, name, sport_type, distance, MovingTime_s, ElapsedTime_s,
-      total_elevation_gain, average_speed, average_heartrate, max_heartrate, average_watts, commute, gear_id,
-      device_name, WorkoutType) = 1
+      athlete_id, file_name, landed_at, external_id, start_date_local, timezone, name, sport_type, distance,
+      moving_time, elapsed_time, total_elevation_gain, average_speed, average_heartrate, max_heartrate,
+      average_watts, commute, gear_id, device_name, workout_type) = 1
 )"""
 
 FACT_CTES = SILVER_CTES + f""",
