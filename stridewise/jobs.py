@@ -161,6 +161,14 @@ def running_shoe_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.running_shoe_usage(s.fct_activities, s.dim_gears)
 
 
+def gold_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension of the published model, 2023-01-01 to 2026-12-31.
+
+    Reads no landed table: the calendar depends only on its bounds and the run instant.
+    """
+    return star(spark, source_dir).dim_calendar()
+
+
 # --- gear reports ----------------------------------------------------------
 
 def current_wear_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:

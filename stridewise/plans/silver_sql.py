@@ -154,3 +154,5 @@ UNION ALL SELECT 'dim_calendar',
 
 LOAD_AUDIT = f"WITH {STAR_CTES} {_STAR_COUNTS}"
 REFRESH_STAR = LOAD_AUDIT
+
+GOLD_DIM_CALENDAR = f"WITH {CALENDAR_CTE} SELECT * FROM dim_calendar"

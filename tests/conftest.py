@@ -12,7 +12,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark():
     from stridewise.session import build_session
 
-    s = build_session("local[*]", app_name="stridewise-tests", shuffle_partitions=8)
+    s = build_session("local[*]", app_name="stridewise-tests", shuffle_partitions=8, driver_memory="8g")
     yield s
     s.stop()
 
