@@ -318,3 +318,9 @@ def calendar_rows(start: date = DEFAULT_CALENDAR_START, end: date = DEFAULT_CALE
 
 def sport_types_of(category: str) -> tuple[str, ...]:
     return SPORT_CATEGORIES[category]
+
+
+def category_summary(fact: DataFrame) -> DataFrame:
+    """Counts, totals, means and display texts per sport category."""
+    return measure_query(fact, ["SportCategory"], ["Activities", "TotalKm", "TotalMin", "AvgHeartRate", "AvgVAM",
+                                                  "SpeedKmh", "PaceText", "TotalTimeText"])
