@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,29 @@ def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], versi
                          F.row_number().over(ordered).alias("_pick"))
     return picked.where(F.col("_pick") == 1).select(
         *[F.coalesce(F.col("_batch_stamp"), F.col(c)).alias(c) if c == stamp else F.col(c) for c in target.columns])
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace target rows whose keys the source holds, insert the rest; never delete.
+
+    ``source`` must hold each key once; rows with a NULL key never match.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    kept = target.join(source.select(*keys).where(present), list(keys), "left_anti")
+    return kept.unionByName(source.select(*target.columns))
+
+
+def union_distinct(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` over several frames (each deduplicated map-side first)."""
+    out = None
+    for f in frames:
+        part = f.select(*columns).distinct()
+        out = part if out is None else out.unionByName(part)
+    return out.distinct()
+
+
+def audit_stamp(df: DataFrame, name: str, at: Column) -> DataFrame:
+    """Add a load timestamp column fixed for the whole run."""
+    return df.withColumn(name, at)

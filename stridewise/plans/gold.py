@@ -13,6 +13,7 @@ from stridewise.functions.categories import categorize
 from stridewise.functions.numeric import ascent_rate, metres_to_km, seconds_to_minutes, whole
 from stridewise.functions.time import month_key, utc_date, utc_month_key
 from stridewise.operators.dedup import dedup_latest
+from stridewise.operators.merge import union_distinct
 from stridewise.plans.params import run_date, run_month_key
 from stridewise.plans.silver import conform_gears
 
@@ -29,6 +30,16 @@ def snapshot_id(month_key_col, type_col):
     return F.concat(month_key_col.cast("string"), F.lit("-"), type_col)
 
 
+def period_snapshot(month_key_col, run_month: int):
+    """Current from the run month on (future months included); Historical before it or when unknown."""
+    return F.when(month_key_col >= F.lit(run_month), F.lit(CURRENT)).otherwise(F.lit(HISTORICAL))
+
+
+def snapshot_row_key(id_col, month_key_col, type_col):
+    """``4-202602-Current``; NULL parts are skipped."""
+    return F.concat_ws("-", id_col.cast("string"), month_key_col.cast("string"), type_col)
+
+
 def fct_activities(silver: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
     """Activity fact: one row per silver activity, a narrow projection (no shuffle).
 
@@ -37,10 +48,10 @@ def fct_activities(silver: DataFrame, as_of: str | datetime | None = None) -> Da
     """
     run_month = run_month_key(as_of)
     smk = month_key(F.col("StartDateTime"))
-    stype = F.when(smk >= F.lit(run_month), F.lit(CURRENT)).otherwise(F.lit(HISTORICAL))
+    stype = period_snapshot(smk, run_month)
     return silver.select(
         snapshot_id(smk, stype).alias("SnapshotID"),
-        F.concat_ws("-", F.col("ActivityID").cast("string"), smk.cast("string"), stype).alias("SnapshotActivityKey"),
+        snapshot_row_key(F.col("ActivityID"), smk, stype).alias("SnapshotActivityKey"),
         F.col("ActivityID"),
         stype.alias("SnapshotType"),
         smk.alias("SnapshotMonthKey"),
@@ -92,11 +103,8 @@ def fct_gears(history: DataFrame) -> DataFrame:
 
 def dim_snapshot(*facts: DataFrame) -> DataFrame:
     """Every (month, snapshot type) found in the facts, with its key and label."""
-    pairs = None
-    for f in facts:
-        p = f.select("SnapshotMonthKey", "SnapshotType").where(F.col("SnapshotMonthKey").isNotNull()).distinct()
-        pairs = p if pairs is None else pairs.unionByName(p)
-    pairs = pairs.distinct()
+    pairs = union_distinct([f.where(F.col("SnapshotMonthKey").isNotNull()) for f in facts],
+                           ["SnapshotMonthKey", "SnapshotType"])
     return pairs.select(
         F.col("SnapshotMonthKey").cast("int").alias("SnapshotMonthKey"),
         F.col("SnapshotType"),

@@ -12,6 +12,7 @@ from stridewise.functions.numeric import metres_to_km
 from stridewise.functions.time import capture_stamp, captured_at, parse_local_start
 from stridewise.operators.dedup import dedup_latest, distinct_states
 from stridewise.operators.history import scd2_history
+from stridewise.operators.merge import audit_stamp
 from stridewise.plans.params import instant
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.STG_ACTIVITIES.fields]
@@ -65,8 +66,8 @@ def silver_activities(raw: DataFrame, as_of: str | datetime | None = None) -> Da
 
     Rows with a NULL id cannot be merged and are left out (see ``rejected_activities``).
     """
-    latest = conform_activities(latest_records(raw))
-    return latest.select(*ACTIVITY_COLUMNS[:-1], instant(as_of).alias("LastUpdated"))
+    latest = conform_activities(latest_records(raw)).select(*ACTIVITY_COLUMNS[:-1])
+    return audit_stamp(latest, "LastUpdated", instant(as_of))
 
 
 def rejected_activities(raw: DataFrame) -> DataFrame:

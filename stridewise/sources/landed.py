@@ -44,6 +44,15 @@ def scan_json_arrays(spark: SparkSession, glob: str, schema: T.StructType) -> Da
     return df.withColumn("file_name", F.col("_metadata.file_name"))
 
 
+def scan_json_snapshots(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
+    """One JSON object per file (pretty-printed), with the file name and the capture instant in it."""
+    from stridewise.functions.time import captured_at
+
+    df = spark.read.schema(schema).option("multiLine", True).json(glob)
+    name = F.col("_metadata.file_name")
+    return df.withColumns({"file_name": name, "captured_at": captured_at(name)})
+
+
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON Lines files (as written by the landing jobs) under ``path``."""
     return spark.read.schema(schema).json(path)

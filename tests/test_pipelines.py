@@ -149,3 +149,12 @@ def test_missing_landing_reads_empty(spark):
     assert df.count() == 0 and df.schema == schemas.RAW_ACTIVITY
 
 
+
+
+def test_plain_upsert_replaces_matches_and_keeps_null_keys_apart(spark):
+    from stridewise.operators.merge import upsert
+
+    t = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
+    s = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
+    assert sorted(upsert(t, s, ["k"]).collect(), key=repr) == sorted(
+        [(1, "a"), (2, "B"), (3, "C"), (None, "n")], key=repr)
