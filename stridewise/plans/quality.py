@@ -125,7 +125,9 @@ def dump_diff(raw: DataFrame) -> DataFrame:
     """
     rows = _with_ids(raw)
     payload = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in schemas.RAW_ACTIVITY_FIELDS])))
-    per_id = rows.groupBy("file_name", "id").agg(payload.alias("_records"))
+    # (dump, id) pairs rarely repeat, so a map-side partial set would not shrink
+    # anything; shuffling on the keys first lets the set building run in parallel.
+    per_id = rows.repartition("file_name", "id").groupBy("file_name", "id").agg(payload.alias("_records"))
     dump_list = rows.groupBy("file_name").agg(F.max("athlete_id").alias("AthleteID"),
                                               F.max("CapturedAt").alias("CapturedAt"))
     w = Window.partitionBy("AthleteID").orderBy(F.col("CapturedAt").asc_nulls_first(), "file_name")
