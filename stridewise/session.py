@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Call-site capture for error messages costs several JVM round trips per
+    # Column call while plans are built; batch jobs do without it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

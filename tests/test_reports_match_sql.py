@@ -77,3 +77,14 @@ def test_star_tables_match_statements(spark, data_dir, folder, table, statement)
     s = Star(spark, src, "2026-12-31T23:59:59Z")
     problems = diff(getattr(s, table), duck(src, statement))
     assert not problems, problems
+
+
+@pytest.mark.parametrize("name", ["flagship_category_month", "drill_across_month", "gear_monthly_wear",
+                                  "stale_accounts", "late_landing_report"])
+def test_results_do_not_depend_on_session_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        problems = diff(getattr(jobs, name)(spark, sf001), duck(sf001, REPORTS[name]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not problems, problems
