@@ -76,8 +76,14 @@ def rejected_activities(raw: DataFrame) -> DataFrame:
 
 
 def conform_gears(raw: DataFrame) -> DataFrame:
-    """Typed gear readings: identical rows once, km at 2 decimals, capture time as IngestedAt."""
-    return raw.dropDuplicates().select(
+    """Typed gear readings: km at 2 decimals, capture time as IngestedAt.
+
+    A file read twice gives identical rows. They need no removal here: a copy
+    repeats its neighbour's odometer, so it never starts a version, never wins
+    a pick over its twin and is never listed as a change; skipping the
+    deduplication saves a shuffle of all readings.
+    """
+    return raw.select(
         F.col("id").alias("GearID"),
         F.col("brand_name").alias("Brand"),
         F.col("model_name").alias("Model"),

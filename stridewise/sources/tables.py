@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _shape(schema: T.StructType) -> list:
+    return [(f.name, f.dataType) for f in schema]
+
+
 class TableStore:
     """Named tables in one catalog database whose data lives under ``root``."""
 
@@ -47,23 +51,28 @@ class TableStore:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{name}/v_{stamp}_{uuid.uuid4().hex[:8]}"
 
-    def _point_to(self, name: str, folder: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{folder}'")
+    def _point_to(self, name: str, folder: str, same_schema: bool) -> None:
+        table = self.qualified(name)
+        if same_schema:
+            # one metadata update: readers see the old folder or the new one
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            self.spark.sql(f"REFRESH TABLE {table}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace rows and schema of ``name`` with ``df``; returns the table."""
         folder = self._new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
-        self._point_to(name, folder)
+        same = self.exists(name) and _shape(self.read(name).schema) == _shape(df.schema)
+        self._point_to(name, folder, same)
         return self.read(name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace all rows, keeping the existing schema (a mismatch is an error)."""
-        if self.exists(name):
-            current = self.read(name).schema
-            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
-                raise ValueError(f"schema of {name} differs from the new rows")
+        if self.exists(name) and _shape(self.read(name).schema) != _shape(df.schema):
+            raise ValueError(f"schema of {name} differs from the new rows")
         return self.replace(name, df)
 
     def create_if_absent(self, name: str, df: DataFrame) -> bool:
