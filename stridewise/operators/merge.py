@@ -12,22 +12,37 @@ def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], versi
                  stamp: str = "LastUpdated") -> DataFrame:
     """Merge ``batch`` into ``target``: update matched keys, insert new ones, delete nothing.
 
-    Where both hold a key the row with the newer ``version`` wins, and the batch
-    row on a tie, so an old capture landing late never undoes a newer one. Every
-    key present in the batch takes the batch's ``stamp``; other target rows stay
-    unchanged. Applying the same batch twice changes nothing. Both sides meet in
-    one shuffle on the keys.
+    Where both hold a key the row with the newer ``version`` wins (a NULL version
+    loses), and the batch row on a tie, so an old capture landing late never
+    undoes a newer one. Every key present in the batch takes the batch's
+    ``stamp``; other target rows stay unchanged. Applying the same batch twice
+    changes nothing.
+
+    Both sides hold each key at most once. The merge is one full outer join on
+    the keys: a target stored bucketed on them is read without a shuffle, and a
+    batch already partitioned on them (by its own deduplication) is not
+    shuffled again.
     """
-    src = "_from_batch"
-    both = target.select(*target.columns, F.lit(0).alias(src)).unionByName(
-        batch.select(*target.columns, F.lit(1).alias(src)))
-    by_key = Window.partitionBy(*keys)
-    ordered = by_key.orderBy(F.col(version).desc_nulls_last(), F.col(src).desc())
-    batch_stamp = F.max(F.when(F.col(src) == 1, F.col(stamp))).over(by_key)
-    picked = both.select(*target.columns, batch_stamp.alias("_batch_stamp"),
-                         F.row_number().over(ordered).alias("_pick"))
-    return picked.where(F.col("_pick") == 1).select(
-        *[F.coalesce(F.col("_batch_stamp"), F.col(c)).alias(c) if c == stamp else F.col(c) for c in target.columns])
+    t, b = target.alias("_t"), batch.alias("_b")
+    cond = None
+    for k in keys:
+        c = F.col(f"_t.{k}") == F.col(f"_b.{k}")
+        cond = c if cond is None else cond & c
+    joined = t.join(b, cond, "full_outer")
+    in_batch = F.lit(True)
+    in_target = F.lit(True)
+    for k in keys:
+        in_batch = in_batch & F.col(f"_b.{k}").isNotNull()
+        in_target = in_target & F.col(f"_t.{k}").isNotNull()
+    tv, bv = F.col(f"_t.{version}"), F.col(f"_b.{version}")
+    take_batch = in_batch & (~in_target | tv.isNull() | (bv.isNotNull() & (bv >= tv)))
+    cols = []
+    for c in target.columns:
+        if c == stamp:
+            cols.append(F.when(in_batch, F.col(f"_b.{c}")).otherwise(F.col(f"_t.{c}")).alias(c))
+        else:
+            cols.append(F.when(take_batch, F.col(f"_b.{c}")).otherwise(F.col(f"_t.{c}")).alias(c))
+    return joined.select(*cols)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

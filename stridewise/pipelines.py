@@ -65,10 +65,11 @@ def activity_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark)
     raw = _raw_activities(spark, source_dir)
     cut = instant(UPSERT_CUT)
-    store.replace("stg_activities", silver.silver_activities(raw.where(F.col("landed_at") < cut), UPSERT_CUT))
+    store.replace("stg_activities", silver.silver_activities(raw.where(F.col("landed_at") < cut), UPSERT_CUT),
+                  bucket_by=refresh.ACTIVITY_KEY)
     batch = silver.silver_activities(raw.where(F.col("landed_at") >= cut), run_as_of(spark))
-    merged = merge_latest(store.read("stg_activities"), batch, ["ActivityID"], "CapturedAt")
-    return store.replace("stg_activities", merged)
+    merged = merge_latest(store.read("stg_activities"), batch, [refresh.ACTIVITY_KEY], "CapturedAt")
+    return store.replace("stg_activities", merged, bucket_by=refresh.ACTIVITY_KEY)
 
 
 def silver_gear_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,12 +61,26 @@ class TableStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace rows and schema of ``name`` with ``df``; returns the table."""
+    def replace(self, name: str, df: DataFrame, bucket_by: str | None = None,
+                buckets: int | None = None) -> DataFrame:
+        """Replace rows and schema of ``name`` with ``df``; returns the table.
+
+        With ``bucket_by`` the table is stored hash-bucketed on that column
+        (``buckets`` defaults to the session's shuffle partitions), so later
+        joins and windows on it read it already partitioned.
+        """
         folder = self._new_folder(name)
-        df.write.mode("errorifexists").parquet(folder)
-        same = self.exists(name) and _shape(self.read(name).schema) == _shape(df.schema)
-        self._point_to(name, folder, same)
+        if bucket_by is None:
+            df.write.mode("errorifexists").parquet(folder)
+            same = self.exists(name) and _shape(self.read(name).schema) == _shape(df.schema)
+            self._point_to(name, folder, same)
+            return self.read(name)
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        staging = f"{name}_{uuid.uuid4().hex[:8]}"
+        (df.write.mode("errorifexists").bucketBy(n, bucket_by).option("path", folder)
+           .saveAsTable(self.qualified(staging)))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
         return self.read(name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
@@ -75,11 +89,11 @@ class TableStore:
             raise ValueError(f"schema of {name} differs from the new rows")
         return self.replace(name, df)
 
-    def create_if_absent(self, name: str, df: DataFrame) -> bool:
+    def create_if_absent(self, name: str, df: DataFrame, bucket_by: str | None = None) -> bool:
         """Create ``name`` from ``df`` when it does not exist; True if it was created."""
         if self.exists(name):
             return False
-        self.replace(name, df)
+        self.replace(name, df, bucket_by=bucket_by)
         return True
 
     def empty(self, schema: T.StructType) -> DataFrame:

@@ -95,7 +95,7 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
         stamp = datetime.now(timezone.utc)
         incoming = silver.silver_activities(batch, stamp)
         if not store.exists(ACTIVITIES):
-            store.replace(ACTIVITIES, store.empty(schemas.STG_ACTIVITIES))
+            store.replace(ACTIVITIES, store.empty(schemas.STG_ACTIVITIES), bucket_by="ActivityID")
         before = store.read(ACTIVITIES)
         merged = merge_latest(before, incoming, ["ActivityID"], "CapturedAt")
         if track_category_totals:
@@ -108,7 +108,7 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
                 old = before.join(touched, "ActivityID", "left_semi")
                 new = merged.join(touched, "ActivityID", "left_semi")
                 store.replace(CATEGORY_TOTALS, _add_totals(totals, new, old, epoch))
-        store.replace(ACTIVITIES, merged)
+        store.replace(ACTIVITIES, merged, bucket_by="ActivityID")
         log.info("batch %d merged into %s", epoch, ACTIVITIES)
 
     _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger), fold, checkpoint,
