@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridewise.plans import gear_reports, quality, reports
+from stridewise.plans import gear_reports, quality, reports, silver
 from stridewise.plans.gold import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
 from stridewise.plans.star import Star
 from stridewise.schemas import DEFAULT_AGGREGATION
@@ -209,8 +209,7 @@ def gear_key_universe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gear_distinct_states(spark: SparkSession, source_dir: str) -> DataFrame:
-    from stridewise.plans.silver import gear_distinct_states as states
-    return states(star(spark, source_dir).raw_gears)
+    return silver.gear_distinct_states(star(spark, source_dir).raw_gears)
 
 
 # --- landed data checks ----------------------------------------------------

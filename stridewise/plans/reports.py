@@ -8,14 +8,14 @@ row per key instead of one per activity, and a hot key is combined map-side.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewise.functions import calendar as cal
 from stridewise.functions.categories import SPORT_CATEGORIES, VIRTUAL_RIDE_TYPES, resolve_term
-from stridewise.functions.numeric import exact, exact_sum, ratio_or_zero
+from stridewise.functions.numeric import exact_sum, metres_to_km, ratio_or_zero
 from stridewise.functions.time import date_key, month_key
 from stridewise.operators.measures import MEASURES, combine_measures, measure_query, partial_measures
 from stridewise.operators.ranking import top_k_per_group
@@ -170,8 +170,6 @@ def real_rides(fact: DataFrame) -> DataFrame:
 
 def latest_activities(silver: DataFrame, k: int = 5) -> DataFrame:
     """Each athlete's ``k`` most recent activities, newest first."""
-    from stridewise.functions.numeric import metres_to_km
-
     dated = silver.where(F.col("StartDateTime").isNotNull()).select(
         "AthleteID", "ActivityID", "StartDateTime", "ActivityName", "SportType",
         metres_to_km(F.col("Distance_m")).alias("Distance_km"))
