@@ -168,20 +168,36 @@ def track_new_uploads(spark: SparkSession, landing_root: str, store: TableStore,
     """Maintain first landings per activity and the daily counts of new uploads.
 
     A late file holding an older landing of a known id moves the id to the
-    earlier day; the counts of every day are re-emitted after each batch.
-    Merging is a minimum, so a replayed batch changes nothing.
+    earlier day. Only the days a batch touches (the old and new first-landing
+    days of its ids) are recounted; the counts are written before the
+    first-landing state, so a batch replayed after either write is recounted
+    from the same state and gives the same result.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
         incoming = first_landing_rows(batch)
+        ids = incoming.select("id").distinct()
         if store.exists(FIRST_LANDINGS):
-            incoming = first_landing_rows(
-                store.read(FIRST_LANDINGS).select("id", F.col("FirstLandedAt").alias("landed_at"), "athlete_id")
+            before = store.read(FIRST_LANDINGS)
+            merged = first_landing_rows(
+                before.select("id", F.col("FirstLandedAt").alias("landed_at"), "athlete_id")
                 .unionByName(incoming.select("id", F.col("FirstLandedAt").alias("landed_at"), "athlete_id")))
-        state = store.replace(FIRST_LANDINGS, incoming)
-        store.replace(NEW_UPLOADS, daily_new_uploads(state))
+            moved_from = before.join(ids, "id", "left_semi")
+        else:
+            merged, moved_from = incoming, None
+        days = merged.join(ids, "id", "left_semi").select(utc_date(F.col("FirstLandedAt")).alias("LandingDate"))
+        if moved_from is not None:
+            days = days.unionByName(moved_from.select(utc_date(F.col("FirstLandedAt")).alias("LandingDate")))
+        days = days.distinct()
+        recount = daily_new_uploads(
+            merged.withColumn("LandingDate", utc_date(F.col("FirstLandedAt"))).join(days, "LandingDate", "left_semi")
+            .drop("LandingDate"))
+        if store.exists(NEW_UPLOADS):
+            recount = store.read(NEW_UPLOADS).join(days, "LandingDate", "left_anti").unionByName(recount)
+        store.replace(NEW_UPLOADS, recount)
+        store.replace(FIRST_LANDINGS, merged)
 
     _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger), fold, checkpoint,
          "track_new_uploads")

@@ -158,3 +158,16 @@ def test_plain_upsert_replaces_matches_and_keeps_null_keys_apart(spark):
     s = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
     assert sorted(upsert(t, s, ["k"]).collect(), key=repr) == sorted(
         [(1, "a"), (2, "B"), (3, "C"), (None, "n")], key=repr)
+
+
+def test_new_uploads_move_to_an_earlier_day_when_a_late_file_lands(spark, store, raw):
+    landing = tempfile.mkdtemp(prefix="stridewise-landing-")
+    checkpoint = tempfile.mkdtemp(prefix="stridewise-ck-")
+    sinks.land_history(raw.where(F.col("file_name").contains("20260210")), landing)
+    ingest.track_new_uploads(spark, landing, store, checkpoint)
+    first = {r.LandingDate.isoformat(): (r.NewActivities, r.NewAthletes) for r in store.read(ingest.NEW_UPLOADS).collect()}
+    assert first == {"2026-02-10": (5, 1)}
+    sinks.land_history(raw.where(F.col("file_name").contains("20260201")), landing)
+    ingest.track_new_uploads(spark, landing, store, checkpoint)
+    after = {r.LandingDate.isoformat(): (r.NewActivities, r.NewAthletes) for r in store.read(ingest.NEW_UPLOADS).collect()}
+    assert after == {"2026-02-01": (3, 1), "2026-02-10": (3, 1)}
