@@ -111,3 +111,25 @@ def scd2_history_chunked(
         F.coalesce(F.col("_next_local"), F.col("_next_first_from")).alias(valid_to),
         (exact(F.col(tracked)) - exact(prev_start)).cast("double").alias(delta),
     )
+
+
+def previous_value(df: DataFrame, key: str, value: str, order: Sequence[Column], chunk: Column,
+                   alias: str) -> DataFrame:
+    """Add the previous row's ``value`` within ``key`` by ``order`` (NULL for the first row).
+
+    The lag runs per (key, chunk), where ``chunk`` does not decrease along
+    ``order``; the first row of a chunk takes the last value of the key's
+    previous chunk from a one-row-per-chunk summary, so a long series is
+    never ordered in a single task.
+    """
+    c = "_chunk"
+    rows = df.withColumn(c, F.coalesce(chunk.cast("long"), F.lit(-1).cast("long")))
+    local = Window.partitionBy(key, c).orderBy(*order)
+    marked = rows.select("*", F.lag(value).over(local).alias("_prev_local"),
+                         (F.row_number().over(local) == 1).alias("_first_local"),
+                         F.lead(F.lit(1)).over(local).isNull().alias("_last_local"))
+    by_chunk = Window.partitionBy(key).orderBy(c)
+    ends = marked.where("_last_local").select(key, c, F.lag(value).over(by_chunk).alias("_before"))
+    joined = marked.join(ends, [key, c], "left")
+    prev = F.when(F.col("_first_local"), F.col("_before")).otherwise(F.col("_prev_local"))
+    return joined.select(*df.columns, prev.alias(alias))
