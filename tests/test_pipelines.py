@@ -185,3 +185,21 @@ def test_chunked_history_equals_single_window(spark, raw_gears, sf001):
         chunked = scd2_history_chunked(readings, chunk=utc_month_key(F.col("IngestedAt")), **args) \
             .select(*silver.GEAR_HISTORY_COLUMNS)
         assert _rows(chunked) == _rows(whole)
+
+
+def test_landing_rerun_replaces_only_its_own_captures(spark, raw):
+    from stridewise.sources import landed
+
+    root = tempfile.mkdtemp(prefix="stridewise-landing-")
+    dump_a = raw.where(F.col("file_name").contains("20260201"))
+    dump_b = raw.where(F.col("file_name").contains("20260210"))
+    sinks.land_history(dump_a, root)
+    sinks.land_history(dump_b, root)
+    # a rerun of capture A with one record edited
+    sinks.land_history(dump_a.withColumn("distance", F.col("distance") + 1), root)
+    back = landed.scan_json_lines(spark, root, schemas.RAW_ACTIVITY)
+    assert back.count() == raw.count()
+    a = back.where(F.col("file_name").contains("20260201")).agg(F.sum("distance")).first()[0]
+    b = back.where(F.col("file_name").contains("20260210")).agg(F.sum("distance")).first()[0]
+    assert a == dump_a.agg(F.sum("distance")).first()[0] + 3
+    assert b == dump_b.agg(F.sum("distance")).first()[0]
