@@ -4,8 +4,9 @@ The folder holds ``activity_records.parquet``, ``gear_readings.parquet`` and
 ``athletes.parquet``. Report jobs derive the star schema from them and return
 the report; pipeline jobs (``stridewise.pipelines``) also write tables.
 
-The run instant defaults to the end of the landed capture window and can be
-set with the ``stridewise.asOf`` session setting (ISO text, UTC).
+The run instant is read from the ``stridewise.asOf`` session setting (ISO
+text, UTC); without it the jobs use ``DEFAULT_AS_OF``, the end of the capture
+window of the landed tables they were built against.
 """
 
 from __future__ import annotations
