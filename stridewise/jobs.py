@@ -199,6 +199,11 @@ def gear_odometer_vs_activities(spark: SparkSession, source_dir: str) -> DataFra
     return gear_reports.gear_odometer_vs_activities(s.dim_gears, s.fct_gears, s.fct_activities)
 
 
+def athlete_gear_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return gear_reports.athlete_gear_summary(s.raw_gears, s.fct_gears, s.fct_activities)
+
+
 def orphan_gear_references(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
     return quality.orphan_gear_references(s.stg_activities, s.dim_gears)

@@ -58,3 +58,18 @@ WITH a AS (SELECT DISTINCT gear_id AS GearID FROM activity_records WHERE gear_id
 k AS (SELECT DISTINCT id AS GearID FROM gear_readings WHERE id IS NOT NULL)
 SELECT coalesce(a.GearID, k.GearID) AS GearID, a.GearID IS NOT NULL AS InActivities, k.GearID IS NOT NULL AS Known
 FROM a FULL OUTER JOIN k ON a.GearID = k.GearID"""
+
+ATHLETE_GEAR_SUMMARY = f"""WITH {STAR_CTES},
+owner AS (
+  SELECT r.athlete_id AS AthleteID, c.GearID, c.GearName, c.Brand, c.IsRetired FROM gear_conv c
+  JOIN gear_rows r ON r.file_name = c.file_name AND r.id = c.GearID
+  QUALIFY row_number() OVER (PARTITION BY c.GearID ORDER BY c.IngestedAt DESC NULLS LAST,
+                                                       c.landed_at DESC NULLS LAST) = 1
+),
+use AS (SELECT AthleteID, GearID, count(*) AS n, sum(Distance_km::DECIMAL(28,2)) AS km
+        FROM fct_activities WHERE GearID IS NOT NULL GROUP BY ALL),
+cur AS (SELECT GearID, Distance_km AS CurrentKm FROM fct_gears WHERE SnapshotType = 'Current')
+SELECT o.AthleteID, o.GearID, o.GearName, o.Brand, o.IsRetired, cur.CurrentKm, coalesce(use.n, 0) AS Activities,
+       coalesce(use.km, 0)::DOUBLE AS ActivityKm
+FROM owner o LEFT JOIN cur ON o.GearID = cur.GearID
+LEFT JOIN use ON use.AthleteID = o.AthleteID AND use.GearID = o.GearID"""

@@ -67,7 +67,7 @@ gear_rows AS (SELECT DISTINCT * FROM gear_readings),
 gear_conv AS (
   SELECT id AS GearID, brand_name AS Brand, model_name AS Model, name AS GearName, "primary" AS IsPrimary,
          retired AS IsRetired, round(distance::DECIMAL(30,12) * 0.001, 2)::DOUBLE AS Distance_km,
-         weight AS Weight_kg, {_CAPTURED} AS IngestedAt, landed_at, distance
+         weight AS Weight_kg, {_CAPTURED} AS IngestedAt, landed_at, distance, file_name
   FROM gear_rows
 ),
 gear_marked AS (

@@ -42,6 +42,7 @@ REPORTS = {
     "gear_odometer_vs_activities": gear_reports_sql.GEAR_ODOMETER_VS_ACTIVITIES,
     "orphan_gear_references": gear_reports_sql.ORPHAN_GEAR_REFERENCES,
     "gear_key_universe": gear_reports_sql.GEAR_KEY_UNIVERSE,
+    "athlete_gear_summary": gear_reports_sql.ATHLETE_GEAR_SUMMARY,
     "gear_distinct_states": silver_sql.GEAR_DISTINCT_STATES,
     "late_landing_report": quality_sql.LATE_LANDING_REPORT,
     "dump_diff": quality_sql.DUMP_DIFF,
