@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,20 @@ def landed_stream(spark: SparkSession, landing_root: str, schema, max_files_per_
 
 
 def _run(stream: DataFrame, fold, checkpoint: str, name: str) -> None:
-    query = (stream.writeStream.queryName(name).foreachBatch(fold)
+    """Run ``fold`` on every micro-batch of newly landed files, then stop.
+
+    The micro-batch (bounded by ``maxFilesPerTrigger``) is kept in storage for
+    the duration of its fold, since the fold reads it for several writes, and
+    released afterwards.
+    """
+    def run_fold(batch: DataFrame, epoch: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fold(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.queryName(name).foreachBatch(run_fold)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
