@@ -29,7 +29,9 @@ def raw_dump_validation(raw: DataFrame) -> DataFrame:
     gives the repeated-row count and shrinks the data before the per-dump
     aggregate.
     """
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Repeated rows are rare, so a map-side partial count would not shrink the
+    # data; shuffling on the whole row first lets the collapse run in parallel.
+    distinct_rows = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     bad_start = parse_local_start(F.col("start_date_local")).isNull()
     unmapped = F.col("sport_type").isNull() | ~F.col("sport_type").isin(*MAPPED_SPORT_TYPES)
