@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridewise.plans import gear_reports, quality, reports, silver
+from stridewise.plans import gear_reports, gold, quality, reports, silver
 from stridewise.plans.gold import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
 from stridewise.plans.star import Star
 from stridewise.schemas import DEFAULT_AGGREGATION
@@ -163,11 +163,15 @@ def running_shoe_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension of the published model, 2023-01-01 to 2026-12-31.
+    """The calendar dimension the refresh publishes: every day of the years the facts cover.
 
-    Reads no landed table: the calendar depends only on its bounds and the run instant.
+    Bounded by Jan 1 of the earliest and Dec 31 of the latest year among
+    activity dates and wear-state dates; the days are generated on the
+    executors from those bounds.
     """
-    return star(spark, source_dir).dim_calendar()
+    s = star(spark, source_dir)
+    bounds = gold.calendar_bounds_covering((s.fct_activities, "ActivityDate"), (s.fct_gears, "IngestedDate"))
+    return gold.dim_calendar_between(bounds, s.as_of)
 
 
 # --- gear reports ----------------------------------------------------------

@@ -114,8 +114,9 @@ GEAR_DISTINCT_STATES = f"""WITH {GEAR_CTES}
 SELECT GearID, Distance_km, Brand, Model, GearName, IsPrimary, IsRetired, Weight_kg, IngestedAt FROM gear_conv
 QUALIFY row_number() OVER (PARTITION BY GearID, Distance_km ORDER BY IngestedAt, landed_at, distance) = 1"""
 
-# Calendar of the published model: 2023-01-01 to 2026-12-31.
-CALENDAR_CTE = f"""
+def _calendar_cte(first: str, last: str) -> str:
+    """Calendar rows for every day from ``first`` to ``last`` (DuckDB date expressions)."""
+    return f"""
 dim_calendar AS (
   SELECT d::DATE AS Date, year(d)::INTEGER AS Year, month(d)::INTEGER AS MonthNumber,
          strftime(d, '%B') AS MonthName, 'Q' || quarter(d) AS Quarter,
@@ -126,9 +127,18 @@ dim_calendar AS (
          (isoyear(d) * 100 + week(d))::INTEGER AS WeekKey, (dayofweek(d) + 1)::INTEGER AS DayOfWeekNumber,
          strftime(d, '%A') AS DayName, dayofweek(d) IN (0, 6) AS IsWeekend,
          (year(d) * 100 + month(d)) = {RUN_MONTH} AS IsCurrentMonth
-  FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
+  FROM generate_series({first}, {last}, INTERVAL 1 DAY) t(d)
 )"""
 
+
+# Calendar of the published model: 2023-01-01 to 2026-12-31.
+CALENDAR_CTE = _calendar_cte("DATE '2023-01-01'", "DATE '2026-12-31'")
+
+# Calendar the refresh publishes: the whole years covered by both facts.
+_BOUNDS = """
+fact_days AS (SELECT ActivityDate AS d FROM fct_activities UNION ALL SELECT IngestedDate FROM fct_gears),
+bounds AS (SELECT make_date(year(min(d)), 1, 1) AS lo, make_date(year(max(d)), 12, 31) AS hi FROM fact_days)"""
+
 # The merged table of a later batch of dumps into an earlier one: equal to the
 # silver table over all rows, with LastUpdated telling which side last touched it.
 ACTIVITY_UPSERT = f"""WITH {SILVER_CTES}
@@ -155,4 +165,6 @@ UNION ALL SELECT 'dim_calendar',
 LOAD_AUDIT = f"WITH {STAR_CTES} {_STAR_COUNTS}"
 REFRESH_STAR = LOAD_AUDIT
 
-GOLD_DIM_CALENDAR = f"WITH {CALENDAR_CTE} SELECT * FROM dim_calendar"
+GOLD_DIM_CALENDAR = (f"WITH {STAR_CTES}, {_BOUNDS}, "
+                     + _calendar_cte("(SELECT lo FROM bounds)", "(SELECT hi FROM bounds)")
+                     + " SELECT * FROM dim_calendar")
