@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 LEAF = 512
 WINDOW = 64
-SLICE = 200
-KNOWN_RUNS = 300_000
+SLICE = 100
+KNOWN_RUNS = 150_000
+AT_ONCE = 4096
 
 MARK_BEHIND_WORD = re.compile(rb"[.,](?<=[a-z].)(?=[ \n])")
 
@@ -106,7 +107,7 @@ def encode_tree(tokenizer, text: str, leaf: int = LEAF) -> list[Token]:
 
 
 def packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class RunEncoder:
@@ -150,6 +151,11 @@ class RunEncoder:
                 raw = MARK_BEHIND_WORD.sub(rb" \g<0>", low)
         return raw.split()
 
+    def keep(self, run: bytes, ids: list[int]) -> None:
+        self.ids[run] = packed(ids)
+        if self.decoded is not None:
+            self.decoded[run] = b"".join([self.shown[i] for i in ids])
+
     def learn(self, texts: list[str]) -> list[list[bytes]]:
         """The runs of each text, all of them known afterwards."""
         split = [self.runs(text) for text in texts]
@@ -157,16 +163,16 @@ class RunEncoder:
             self.ids.clear()
             if self.decoded is not None:
                 self.decoded.clear()
-        new = set().union(*split).difference(self.ids)
+        new = list(set().union(*split).difference(self.ids))
         short = [run for run in new if len(run) <= self.leaf]
-        found = self.tokenizer.encode_batch_fast([run.decode() for run in short], add_special_tokens=False)
-        ids = {run: x.ids for run, x in zip(short, found)}
-        ids.update((run, [t[0] for t in encode_tree(self.tokenizer, run.decode(), self.leaf)])
-                   for run in new if len(run) > self.leaf)
-        self.ids.update((run, struct.pack(f"<{len(its)}I", *its)) for run, its in ids.items())
-        if self.decoded is not None:
-            shown = self.shown.__getitem__
-            self.decoded.update((run, b"".join(map(shown, its))) for run, its in ids.items())
+        for k in range(0, len(short), AT_ONCE):  # the library's results take far more room than the ids
+            runs = short[k:k + AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([run.decode() for run in runs], add_special_tokens=False)
+            for run, encoding in zip(runs, found):
+                self.keep(run, encoding.ids)
+        for run in new:
+            if len(run) > self.leaf:
+                self.keep(run, [t[0] for t in encode_tree(self.tokenizer, run.decode(), self.leaf)])
         return split
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
