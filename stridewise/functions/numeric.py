@@ -67,4 +67,4 @@ def exact_sum(col: Column, scale: int = 2) -> Column:
 def exact_avg(col: Column, scale: int = 2) -> Column:
     """Mean of a rounded column from its exact sum and count; NULL when no values."""
     total = F.sum(col.try_cast(f"decimal(28,{scale})"))
-    return (total / F.count(col)).cast("double")
+    return total.cast("double") / F.count(col)

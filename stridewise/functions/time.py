@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STAMP_TAIL = r"^_\d{8}_\d{6}\.json$"
-_LOCAL_START_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
+_LOCAL_START_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 

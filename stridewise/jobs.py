@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridewise.plans import gear_reports, gold, quality, reports, silver
-from stridewise.plans.gold import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
 from stridewise.plans.star import Star
 from stridewise.schemas import DEFAULT_AGGREGATION
 
@@ -32,10 +31,6 @@ def star(spark: SparkSession, source_dir: str) -> Star:
     return Star(spark, source_dir, run_as_of(spark))
 
 
-def _calendar(s: Star) -> tuple[DataFrame, int]:
-    return s.dim_calendar(DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_END), reports.calendar_rows()
-
-
 # --- measure reports -------------------------------------------------------
 
 def flagship_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,9 +51,7 @@ def sport_breakdown_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star(spark, source_dir)
-    cal, rows = _calendar(s)
-    return reports.period_trend(s.fct_activities, cal, rows)
+    return reports.period_trend(star(spark, source_dir).fct_activities)
 
 
 def measures_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,9 +60,7 @@ def measures_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekend_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star(spark, source_dir)
-    cal, rows = _calendar(s)
-    return reports.weekend_measures(s.fct_activities, cal, rows)
+    return reports.weekend_measures(star(spark, source_dir).fct_activities)
 
 
 def default_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Pipeline jobs that write tables or landed files, each taking a Spark session
 and the folder of landed tables.
 
-Every run writes into a fresh workspace under the cluster's shared folder
-(``spark.checkpoint.dir``) and registers its tables in a catalog database of
-its own; the job returns what it published, read back from storage.
+Tables are kept under the folder that the ``stridewise.root`` setting names, so a
+later run continues from them. Without it every run writes into a fresh workspace
+under the cluster's shared folder (``spark.checkpoint.dir``). The job returns what
+it published, read back from storage.
 """
 
 from __future__ import annotations
@@ -26,13 +27,19 @@ from stridewise.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
+ROOT_SETTING = "stridewise.root"
+DATABASE_SETTING = "stridewise.database"
 UPSERT_CUT = "2026-07-01T00:00:00Z"
 
 
 def new_store(spark: SparkSession, workspace: str | None = None) -> TableStore:
-    """A table store in a fresh workspace and catalog database."""
-    workspace = workspace or fresh_workspace(spark)
-    return TableStore(spark, f"{workspace}/tables", f"stridewise_{uuid.uuid4().hex[:12]}")
+    """The store that ``stridewise.root`` and ``stridewise.database`` name.
+
+    Without these settings each run gets a fresh workspace and database.
+    """
+    workspace = workspace or spark.conf.get(ROOT_SETTING, None) or fresh_workspace(spark)
+    database = spark.conf.get(DATABASE_SETTING, None) or f"stridewise_{uuid.uuid4().hex[:12]}"
+    return TableStore(spark, f"{workspace}/tables", database)
 
 
 def _raw_activities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from stridewise.functions.time import date_key, month_key
 from stridewise.operators.measures import MEASURES, combine_measures, measure_query, partial_measures
 from stridewise.operators.ranking import top_k_per_group
 from stridewise.operators.star import MAX_BROADCAST_ROWS, bounded_broadcast, drill_across, slice_by_dimension
-from stridewise.plans.gold import CURRENT, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_days
+from stridewise.plans.gold import CURRENT, calendar_bounds_covering, dim_calendar_between
 
 ALL_MEASURES = ["Activities", "TotalKm", "TotalElevation", "TotalMin", "AvgKm", "AvgElevation", "AvgMin",
                 "AvgHeartRate", "AvgPower", "AvgMaxHeartRate", "AvgVAM", "PaceMinKm", "SpeedKmh"]
@@ -77,16 +77,22 @@ def sport_breakdown_rollup(fact: DataFrame) -> DataFrame:
 GRAINS = ["Year", "QuarterYear", "MonthYear", "WeekYear", "Date"]
 
 
-def period_trend(fact: DataFrame, calendar: DataFrame, calendar_rows: int) -> DataFrame:
+def covering_calendar(daily: DataFrame) -> DataFrame:
+    """Calendar of the whole years that ``daily`` (a row per day or few) has activities in."""
+    return dim_calendar_between(calendar_bounds_covering((daily, "ActivityDate")))
+
+
+def period_trend(fact: DataFrame) -> DataFrame:
     """Measures on each selectable time axis.
 
     Facts are summed per day first; the per-day rows meet the calendar
-    (broadcast, its size known from its bounds) and fan out to the five axes.
-    Days outside the calendar, and undated facts, form a NULL period per axis.
+    of the years they cover and fan out to the five axes. Undated facts form a
+    NULL period per axis.
     """
     daily = partial_measures(fact, ["ActivityDate"])
-    cal_small = bounded_broadcast(calendar, MAX_BROADCAST_ROWS, calendar_rows)
-    joined = daily.join(cal_small, daily["ActivityDate"] == cal_small["Date"], "left")
+    calendar = covering_calendar(daily)
+    joined = daily.join(calendar, daily["ActivityDate"] == calendar["Date"], "left")
+
     def axis(order: int, grain: str, key, label):
         return F.struct(F.lit(order).alias("o"), F.lit(grain).alias("g"), key.cast("int").alias("k"),
                         label.alias("l"))
@@ -115,11 +121,11 @@ def measures_by_snapshot(fact: DataFrame, dim_snapshot: DataFrame) -> DataFrame:
         "SnapshotID", "SnapshotLabel", "SnapshotType", "Activities", "TotalKm", "TotalMin")
 
 
-def weekend_measures(fact: DataFrame, calendar: DataFrame, calendar_rows: int) -> DataFrame:
-    """Measures per sport category over weekend days of the calendar only."""
-    weekend = slice_by_dimension(fact, calendar, F.col("IsWeekend"), "ActivityDate", "Date",
-                                 size_bound=calendar_rows)
-    return measure_query(weekend, ["SportCategory"], ["Activities", "TotalKm", "TotalMin"])
+def weekend_measures(fact: DataFrame) -> DataFrame:
+    """Measures per sport category over the weekend days of every year with activities."""
+    daily = partial_measures(fact, ["SportCategory", "ActivityDate"])
+    weekend = slice_by_dimension(daily, covering_calendar(daily), F.col("IsWeekend"), "ActivityDate", "Date")
+    return combine_measures(weekend, ["SportCategory"], ["Activities", "TotalKm", "TotalMin"])
 
 
 def default_aggregate(table: DataFrame, declared: dict[str, str], by: list[str]) -> DataFrame:
@@ -310,10 +316,6 @@ def running_shoe_usage(fact: DataFrame, dim_gears: DataFrame) -> DataFrame:
                       dim_gears)
 
 
-def calendar_rows(start: date = DEFAULT_CALENDAR_START, end: date = DEFAULT_CALENDAR_END) -> int:
-    return calendar_days(start, end)
-
-
 def sport_types_of(category: str) -> tuple[str, ...]:
     return SPORT_CATEGORIES[category]
 

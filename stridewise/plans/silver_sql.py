@@ -131,8 +131,9 @@ dim_calendar AS (
 )"""
 
 
-# Calendar of the published model: 2023-01-01 to 2026-12-31.
-CALENDAR_CTE = _calendar_cte("DATE '2023-01-01'", "DATE '2026-12-31'")
+# Calendar of the whole years that activities start in.
+CALENDAR_CTE = _calendar_cte("(SELECT make_date(year(min(ActivityDate)), 1, 1) FROM fct_activities)",
+                             "(SELECT make_date(year(max(ActivityDate)), 12, 31) FROM fct_activities)")
 
 # Calendar the refresh publishes: the whole years covered by both facts.
 _BOUNDS = """

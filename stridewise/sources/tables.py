@@ -3,7 +3,9 @@
 Each write goes to a fresh folder under the store's root and then repoints the
 catalog entry at it, so a table is never overwritten while it is read (the
 merged result of an upsert is computed from the current version and written
-beside it). Earlier versions stay on storage. This is single-writer by design.
+beside it). Earlier versions stay on storage. A store opened over an existing
+root registers each table's newest complete version, so tables outlive the
+session and its catalog. This is single-writer by design.
 
 The root must be a folder every executor sees (the cluster's shared
 checkpoint folder, for instance).
@@ -14,6 +16,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,6 +33,37 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+        for name, folder in self._newest_versions().items():
+            if not self.exists(name):
+                try:
+                    schema = spark.read.parquet(folder).schema
+                except AnalysisException:  # an empty version has no files; the next write creates the table
+                    continue
+                self._create(name, folder, schema)
+
+    def _newest_versions(self) -> dict[str, str]:
+        """Each stored table's newest folder whose write was committed."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = {}
+        for done in files.globStatus(path(f"{self.root}/*/v_*/_SUCCESS")) or []:
+            folder = done.getPath().getParent()
+            name = folder.getParent().getName()
+            found[name] = max(found.get(name, ""), f"{self.root}/{name}/{folder.getName()}")
+        return found
+
+    def _create(self, name: str, folder: str, schema: T.StructType) -> None:
+        """Register ``folder`` as a table; its name tells how it is bucketed."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        column, buckets = self._bucketing(folder)
+        clustered = f"CLUSTERED BY (`{column}`) INTO {buckets} BUCKETS" if column else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {clustered} LOCATION '{folder}'")
+
+    @staticmethod
+    def _bucketing(folder: str) -> tuple[str | None, int]:
+        _, mark, spec = folder.rpartition("/")[2].partition("-by-")
+        column, _, buckets = spec.rpartition("-")
+        return (column, int(buckets)) if mark else (None, 0)
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -51,36 +85,41 @@ class TableStore:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{name}/v_{stamp}_{uuid.uuid4().hex[:8]}"
 
-    def _point_to(self, name: str, folder: str, same_schema: bool) -> None:
+    def _point_to(self, name: str, folder: str, schema: T.StructType, same: bool) -> None:
         table = self.qualified(name)
-        if same_schema:
+        if same:
             # one metadata update: readers see the old folder or the new one
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+            self._create(name, folder, schema)
 
     def replace(self, name: str, df: DataFrame, bucket_by: str | None = None,
                 buckets: int | None = None) -> DataFrame:
         """Replace rows and schema of ``name`` with ``df``; returns the table.
 
         With ``bucket_by`` the table is stored hash-bucketed on that column
-        (``buckets`` defaults to the session's shuffle partitions), so later
-        joins and windows on it read it already partitioned.
+        (``buckets`` defaults to the table's present number, or the session's
+        shuffle partitions), so later joins and windows on it read it already
+        partitioned.
         """
         folder = self._new_folder(name)
+        there = self.exists(name)
+        before = self._bucketing(self.location(name)) if there else (None, 0)
+        same = there and _shape(self.read(name).schema) == _shape(df.schema)
         if bucket_by is None:
             df.write.mode("errorifexists").parquet(folder)
-            same = self.exists(name) and _shape(self.read(name).schema) == _shape(df.schema)
-            self._point_to(name, folder, same)
+            self._point_to(name, folder, df.schema, same and before[0] is None)
             return self.read(name)
-        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = buckets or (before[1] if before[0] == bucket_by else 0) \
+            or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = f"{folder}-by-{bucket_by}-{n}"
         staging = f"{name}_{uuid.uuid4().hex[:8]}"
         (df.write.mode("errorifexists").bucketBy(n, bucket_by).option("path", folder)
            .saveAsTable(self.qualified(staging)))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+        self._point_to(name, folder, df.schema, same and before == (bucket_by, n))
+        self.spark.sql(f"DROP TABLE {self.qualified(staging)}")  # its files belong to the table now
         return self.read(name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:

@@ -68,21 +68,25 @@ def _category_contributions(rows: DataFrame) -> DataFrame:
 
 def _add_totals(totals: DataFrame, plus: DataFrame, minus: DataFrame, epoch: int) -> DataFrame:
     """Totals after adding the new contributions and retracting the old ones (exact decimals)."""
-    delta = (_category_contributions(plus).select("SportCategory", F.lit(1).alias("_n"), "_km")
-             .unionByName(_category_contributions(minus).select("SportCategory", F.lit(-1).alias("_n"),
-                                                                (-F.col("_km")).alias("_km"))))
-    current = totals.select("SportCategory", F.col("Activities").alias("_n"), F.col("_km"))
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return _category_contributions(rows).select(
+            "SportCategory", F.lit(sign).alias("_n"), (sign * F.col("_km")).alias("_km"),
+            F.when(F.col("_km").isNotNull(), sign).otherwise(0).cast("long").alias("_km_values"))
+
+    delta = signed(plus, 1).unionByName(signed(minus, -1))
+    current = totals.select("SportCategory", F.col("Activities").alias("_n"), "_km", "_km_values")
     summed = current.unionByName(delta).groupBy("SportCategory").agg(
         F.sum("_n").alias("Activities"),
         F.sum("_km").alias("_km"),
-        F.count("_km").alias("_km_values"))
+        F.sum("_km_values").alias("_km_values"))
     return summed.where(F.col("Activities") > 0).select(
-        "SportCategory", F.col("Activities").cast("long").alias("Activities"), "_km",
+        "SportCategory", F.col("Activities").cast("long").alias("Activities"),
+        F.when(F.col("_km_values") > 0, F.col("_km").cast("decimal(38,2)")).alias("_km"), "_km_values",
         F.lit(epoch).cast("long").alias("_epoch"))
 
 
 def _empty_totals(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "SportCategory string, Activities long, _km decimal(38,2), _epoch long")
+    return spark.createDataFrame([], "SportCategory string, Activities long, _km decimal(38,2), _km_values long, _epoch long")
 
 
 def category_totals(store: TableStore) -> DataFrame:

@@ -203,3 +203,47 @@ def test_landing_rerun_replaces_only_its_own_captures(spark, raw):
     b = back.where(F.col("file_name").contains("20260210")).agg(F.sum("distance")).first()[0]
     assert a == dump_a.agg(F.sum("distance")).first()[0] + 3
     assert b == dump_b.agg(F.sum("distance")).first()[0]
+
+
+def test_tables_outlive_the_catalog(spark, raw):
+    root = tempfile.mkdtemp(prefix="stridewise-root-")
+    one = TableStore(spark, root, "first_session")
+    one.replace("plain", spark.range(3))
+    one.replace("keyed", spark.range(5), bucket_by="id", buckets=2)
+    one.replace("keyed", spark.range(7), bucket_by="id")
+    other = TableStore(spark, root, "second_session")  # a new catalog knows nothing of the first
+    assert other.read("plain").count() == 3 and other.read("keyed").count() == 7
+    assert other.location("keyed").endswith("-by-id-2")
+
+    older, newer = (raw.where(F.col("file_name").contains(stamp)) for stamp in ("20260201", "20260210"))
+    landing, checkpoint = (tempfile.mkdtemp(prefix="stridewise-restart-") for _ in range(2))
+    sinks.land_history(older, landing)
+    ingest.ingest_activities(spark, landing, one, checkpoint)
+    sinks.land_history(newer, landing)
+    ingest.ingest_activities(spark, landing, TableStore(spark, root, "third_session"), checkpoint)
+    stored = TableStore(spark, root, "fourth_session").read(ingest.ACTIVITIES).drop("LastUpdated")
+    assert _rows(stored) == _rows(silver.silver_activities(raw, AS_OF).drop("LastUpdated"))
+
+
+def test_landing_keeps_other_gears_and_microseconds(spark, raw_gears):
+    root = tempfile.mkdtemp(prefix="stridewise-gears-")
+    row = raw_gears.limit(1).withColumn("file_name", F.lit("athlete=1/gear_x_20260101_000000.json")) \
+        .withColumn("landed_at", F.lit("2026-01-01 00:00:01.123456").cast("timestamp"))
+    for gear in ("g1", "g2"):
+        sinks.land_snapshots(row.withColumn("id", F.lit(gear)), root)
+    landed = spark.read.schema(raw_gears.schema).json(root)
+    assert {r.id for r in landed.collect()} == {"g1", "g2"}
+    assert landed.where(F.col("landed_at") == F.lit("2026-01-01 00:00:01.123456").cast("timestamp")).count() == 2
+
+
+def test_weekends_of_every_year_count_and_means_are_whole(spark):
+    from stridewise.functions.numeric import exact_avg
+    from stridewise.plans import reports
+
+    days = spark.sql("""SELECT 'Running' AS SportCategory, to_date(d) AS ActivityDate, 0.05D AS Distance_km,
+                        1D AS MovingTime_min, 1D AS ElevationGain_m
+                        FROM VALUES ('2021-01-02'), ('2027-01-03'), ('2027-01-04') t(d)""")
+    assert [r.Activities for r in reports.weekend_measures(days).collect()] == [2]
+    assert {r.PeriodKey for r in reports.period_trend(days).where("Grain = 'Year'").collect()} == {2021, 2027}
+    mean = spark.sql("SELECT explode(array(0.05D, 0D, 0D)) AS x").agg(exact_avg(F.col("x"))).first()[0]
+    assert abs(mean - 0.05 / 3) < 1e-12
