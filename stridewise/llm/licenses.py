@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.llm.license_texts import FULL_TEXTS, NOTICES
+from stridewise.operators.star import MAX_BROADCAST_ROWS, bounded_broadcast
 
 # Spellings that licence texts use for the same word: variant, common form
 SPELLINGS = [
@@ -51,6 +52,7 @@ def find_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text"
     together. Documents without a known licence text have no row, nor have NULL
     and empty texts.
     """
+    known = bounded_broadcast(known, MAX_BROADCAST_ROWS, known.count())
     texts = documents.select("doc_id", canonical(F.col(text_col)).alias("_text"))
     parts = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
     texts = texts.withColumn("_lines", parts)
