@@ -176,6 +176,14 @@ def gear_state_as_of(spark: SparkSession, source_dir: str, at: str = STATE_INSTA
     return gear_reports.gear_state_as_of(star(spark, source_dir).stg_gears, at)
 
 
+def gear_wear_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gear_reports.gear_wear_by_period(star(spark, source_dir).stg_gears)
+
+
+def gear_wear_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gear_reports.gear_wear_by_snapshot(star(spark, source_dir).stg_gears)
+
+
 def gear_monthly_wear(spark: SparkSession, source_dir: str) -> DataFrame:
     return gear_reports.gear_monthly_wear(star(spark, source_dir).stg_gears)
 

@@ -1,4 +1,4 @@
-"""Keep one row per key, or flag the newest row per key.
+"""Keep one row per key.
 
 ``row_number() == 1`` plans a ``WindowGroupLimit`` that already trims each key to
 one row per input partition before the shuffle, so a key repeated across many
@@ -32,12 +32,3 @@ def distinct_states(df: DataFrame, key: str, tracked: str, order: Sequence[Colum
     A value that recurs later adds no row, unlike a type-2 history.
     """
     return dedup_latest(df, [key, tracked], order)
-
-
-def flag_latest(df: DataFrame, key: str, order: Sequence[Column], flag: str = "SnapshotType",
-                latest: str = "Current", older: str = "Historical") -> DataFrame:
-    """Label the first row per key by ``order`` as ``latest`` and every other row ``older``."""
-    w = Window.partitionBy(key).orderBy(*_tie_breakers(df, [key], order))
-    return df.withColumn(
-        flag, F.when(F.row_number().over(w) == 1, F.lit(latest)).otherwise(F.lit(older))
-    )

@@ -45,74 +45,6 @@ def scd2_history(
     )
 
 
-def scd2_history_chunked(
-    readings: DataFrame,
-    key: str,
-    tracked: str,
-    order: Sequence[Column],
-    valid_from: str,
-    chunk: Column,
-    version: str = "Version",
-    valid_to: str = "ValidTo",
-    delta: str = "Delta_km",
-) -> DataFrame:
-    """``scd2_history`` with each key's series split into ordered chunks.
-
-    ``chunk`` must not decrease along ``order`` (for example the month of the
-    first ordering column). The ordered windows then run per (key, chunk), so a
-    key holding a large share of all readings is spread over many tasks; the
-    readings that cross a chunk boundary are settled with per-chunk summaries
-    (one row per key and chunk) instead of the whole series. Same output as
-    ``scd2_history``.
-    """
-    c = "_chunk"
-    rows = readings.withColumn(c, F.coalesce(chunk.cast("long"), F.lit(-1).cast("long")))
-    local = Window.partitionBy(key, c).orderBy(*order)
-    marked = rows.select(
-        "*",
-        F.lag(tracked).over(local).alias("_prev_local"),
-        (F.row_number().over(local) == 1).alias("_first_local"),
-        F.lead(F.lit(1)).over(local).isNull().alias("_last_local"),
-    )
-    # the last value of every chunk, and the chunk before it within the key
-    by_chunk = Window.partitionBy(key).orderBy(c)
-    ends = marked.where("_last_local").select(key, c, F.col(tracked).alias("_end_value"))
-    ends = ends.select(key, c, F.lag("_end_value").over(by_chunk).alias("_before_value"),
-                       F.lag(c).over(by_chunk).isNotNull().alias("_has_before"))
-    joined = marked.join(ends, [key, c], "left")
-    previous = F.when(F.col("_first_local"), F.col("_before_value")).otherwise(F.col("_prev_local"))
-    very_first = F.col("_first_local") & ~F.coalesce(F.col("_has_before"), F.lit(False))
-    starts = joined.where(very_first | ~F.col(tracked).eqNullSafe(previous)).select(*readings.columns, c)
-
-    # version offsets, the next chunk's first start and the previous chunk's last start
-    starts = starts.select(
-        "*",
-        F.row_number().over(local).alias("_rank_local"),
-        F.lead(valid_from).over(local).alias("_next_local"),
-        F.lag(tracked).over(local).alias("_prev_start_local"),
-        (F.row_number().over(local) == 1).alias("_first_start"),
-    )
-    summary = starts.groupBy(key, c).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(valid_from, F.col("_rank_local")).alias("_first_from"),
-        F.max_by(tracked, F.col("_rank_local")).alias("_last_value"),
-    )
-    summary = summary.select(
-        key, c,
-        (F.sum("_n").over(by_chunk) - F.col("_n")).alias("_offset"),
-        F.lead("_first_from").over(by_chunk).alias("_next_first_from"),
-        F.lag("_last_value").over(by_chunk).alias("_prev_last_value"),
-    )
-    out = starts.join(summary, [key, c], "left")
-    prev_start = F.when(F.col("_first_start"), F.col("_prev_last_value")).otherwise(F.col("_prev_start_local"))
-    return out.select(
-        *readings.columns,
-        (F.col("_offset") + F.col("_rank_local")).cast("int").alias(version),
-        F.coalesce(F.col("_next_local"), F.col("_next_first_from")).alias(valid_to),
-        (exact(F.col(tracked)) - exact(prev_start)).cast("double").alias(delta),
-    )
-
-
 def previous_value(df: DataFrame, key: str, value: str, order: Sequence[Column], chunk: Column,
                    alias: str) -> DataFrame:
     """Add the previous row's ``value`` within ``key`` by ``order`` (NULL for the first row).

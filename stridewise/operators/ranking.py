@@ -1,4 +1,4 @@
-"""Ordering, top-k and previews."""
+"""The first rows of each group."""
 
 from __future__ import annotations
 
@@ -19,24 +19,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(rank) <= k)
-
-
-def chronological(df: DataFrame, time_col: str, id_col: str, last_n: int | None = None) -> DataFrame:
-    """Newest first by time then id; with ``last_n`` only the most recent rows."""
-    out = df.orderBy(F.col(time_col).desc_nulls_last(), F.col(id_col).desc())
-    return out.limit(last_n) if last_n is not None else out
-
-
-def rank_by_metric(df: DataFrame, metric: str, id_col: str, k: int) -> DataFrame:
-    """The ``k`` best rows by a metric, ties on the id; NULL metrics never rank."""
-    return df.where(F.col(metric).isNotNull()).orderBy(F.col(metric).desc(), F.col(id_col).asc()).limit(k)
-
-
-def sort_by_key(df: DataFrame, key: str, *more: str) -> DataFrame:
-    """Order labelled rows by their hidden numeric sort key."""
-    return df.orderBy(F.col(key).asc_nulls_last(), *[F.col(c) for c in more])
-
-
-def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
-    """First ``n`` rows of a table in key order."""
-    return df.orderBy(key).limit(n)

@@ -18,6 +18,32 @@ SELECT GearID, (year(IngestedAt AT TIME ZONE 'UTC') * 100 + month(IngestedAt AT
        count(*) AS Versions, sum(Delta_km::DECIMAL(28,2))::DOUBLE AS KmGained
 FROM stg_gears GROUP BY ALL"""
 
+GEAR_WEAR_BY_SNAPSHOT = f"""WITH {GEAR_CTES},
+v AS (SELECT *, year(IngestedAt AT TIME ZONE 'UTC') * 100 + month(IngestedAt AT TIME ZONE 'UTC') AS m,
+             CASE WHEN ValidTo IS NULL THEN 'Current' ELSE 'Historical' END AS t FROM stg_gears),
+n AS (SELECT *, row_number() OVER (PARTITION BY m, t, GearID ORDER BY Version DESC) AS r FROM v)
+SELECT m || '-' || t AS SnapshotID, m || ' (' || t || ')' AS SnapshotLabel, t AS SnapshotType, count(*) AS WearStates,
+       count(DISTINCT GearID) AS Gears, sum(Distance_km::DECIMAL(28,2)) FILTER (WHERE r = 1)::DOUBLE AS OdometerKm
+FROM n GROUP BY m, t"""
+
+# Every period that has a version, its end, and each gear's newest version by then.
+GEAR_WEAR_BY_PERIOD = f"""WITH {GEAR_CTES},
+v AS (SELECT *, (IngestedAt AT TIME ZONE 'UTC')::DATE AS d FROM stg_gears),
+p AS (
+  SELECT *, 'Year' AS Grain, year(d) AS k, year(d)::VARCHAR AS l FROM v
+  UNION ALL SELECT *, 'QuarterYear', year(d) * 10 + quarter(d), 'Q' || quarter(d) || ' ' || strftime(d, '%y') FROM v
+  UNION ALL SELECT *, 'MonthYear', year(d) * 100 + month(d), strftime(d, '%b %y') FROM v
+  UNION ALL SELECT *, 'WeekYear', isoyear(d) * 100 + week(d),
+                   'W' || lpad(week(d)::VARCHAR, 2, '0') || ' ' || lpad((isoyear(d) % 100)::VARCHAR, 2, '0') FROM v
+  UNION ALL SELECT *, 'Date', year(d) * 10000 + month(d) * 100 + day(d), strftime(d, '%Y-%m-%d') FROM v
+),
+g AS (SELECT Grain, k, l, count(*) AS WearStates, count(DISTINCT GearID) AS Gears,
+             sum(Delta_km::DECIMAL(28,2))::DOUBLE AS KmGained, max(d) AS last FROM p GROUP BY Grain, k, l)
+SELECT Grain, k::INTEGER AS PeriodKey, l AS PeriodLabel, WearStates, Gears, KmGained,
+       (SELECT sum(Distance_km::DECIMAL(28,2))::DOUBLE FROM v
+        WHERE v.d <= g.last AND (v.ValidTo IS NULL OR (v.ValidTo AT TIME ZONE 'UTC')::DATE > g.last)) AS ClosingKm
+FROM g"""
+
 GEAR_RETIREMENT_REPORT = f"""WITH {GEAR_CTES},
 last_active AS (
   SELECT GearID, max((IngestedAt, landed_at)) AS pos FROM gear_conv WHERE NOT coalesce(IsRetired, false) GROUP BY GearID

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise import schemas
@@ -85,10 +85,14 @@ def dim_gears(raw_gears: DataFrame) -> DataFrame:
     return newest.select(*[f.name for f in schemas.DIM_GEARS.fields])
 
 
+def wear_snapshot_type() -> Column:
+    """Current for the version that no later one has ended, else Historical."""
+    return F.when(F.col("ValidTo").isNull(), F.lit(CURRENT)).otherwise(F.lit(HISTORICAL))
+
+
 def fct_gears(history: DataFrame) -> DataFrame:
     """Gear wear fact: one row per version; each gear's highest version is Current."""
-    latest = F.max("Version").over(Window.partitionBy("GearID"))
-    stype = F.when(F.col("Version") == latest, F.lit(CURRENT)).otherwise(F.lit(HISTORICAL))
+    stype = wear_snapshot_type()
     smk = utc_month_key(F.col("IngestedAt"))
     return history.select(
         snapshot_id(smk, stype).alias("SnapshotID"),

@@ -8,18 +8,16 @@ row per key instead of one per activity, and a hot key is combined map-side.
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewise.functions import calendar as cal
-from stridewise.functions.categories import SPORT_CATEGORIES, VIRTUAL_RIDE_TYPES, resolve_term
+from stridewise.functions.categories import VIRTUAL_RIDE_TYPES, resolve_term
 from stridewise.functions.numeric import exact_sum, metres_to_km, ratio_or_zero
 from stridewise.functions.time import date_key, month_key
 from stridewise.operators.measures import MEASURES, combine_measures, measure_query, partial_measures
 from stridewise.operators.ranking import top_k_per_group
-from stridewise.operators.star import MAX_BROADCAST_ROWS, bounded_broadcast, drill_across, slice_by_dimension
+from stridewise.operators.star import drill_across, slice_by_dimension
 from stridewise.plans.gold import CURRENT, calendar_bounds_covering, dim_calendar_between
 
 ALL_MEASURES = ["Activities", "TotalKm", "TotalElevation", "TotalMin", "AvgKm", "AvgElevation", "AvgMin",
@@ -74,12 +72,24 @@ def sport_breakdown_rollup(fact: DataFrame) -> DataFrame:
                         ratio_or_zero(F.col("TotalKm"), F.col("TotalMin") / 60).alias("SpeedKmh"))
 
 
-GRAINS = ["Year", "QuarterYear", "MonthYear", "WeekYear", "Date"]
+def covering_calendar(daily: DataFrame, day: str = "ActivityDate") -> DataFrame:
+    """Calendar of the whole years that ``daily`` (a row per day or few) covers."""
+    return dim_calendar_between(calendar_bounds_covering((daily, day)))
 
 
-def covering_calendar(daily: DataFrame) -> DataFrame:
-    """Calendar of the whole years that ``daily`` (a row per day or few) has activities in."""
-    return dim_calendar_between(calendar_bounds_covering((daily, "ActivityDate")))
+def period_axes() -> Column:
+    """The five selectable time axes of a calendar row: order, grain, key and label."""
+    def axis(order: int, grain: str, key: Column, label: Column) -> Column:
+        return F.struct(F.lit(order).alias("o"), F.lit(grain).alias("g"), key.cast("int").alias("k"),
+                        label.alias("l"))
+
+    return F.array(
+        axis(0, "Year", F.col("Year"), F.col("Year").cast("string")),
+        axis(1, "QuarterYear", F.col("QuarterKey"), F.col("QuarterYear")),
+        axis(2, "MonthYear", F.col("MonthKey"), F.col("MonthYear")),
+        axis(3, "WeekYear", F.col("WeekKey"), F.col("WeekYear")),
+        axis(4, "Date", date_key(F.col("Date")), F.date_format(F.col("Date"), "yyyy-MM-dd")),
+    )
 
 
 def period_trend(fact: DataFrame) -> DataFrame:
@@ -92,19 +102,7 @@ def period_trend(fact: DataFrame) -> DataFrame:
     daily = partial_measures(fact, ["ActivityDate"])
     calendar = covering_calendar(daily)
     joined = daily.join(calendar, daily["ActivityDate"] == calendar["Date"], "left")
-
-    def axis(order: int, grain: str, key, label):
-        return F.struct(F.lit(order).alias("o"), F.lit(grain).alias("g"), key.cast("int").alias("k"),
-                        label.alias("l"))
-
-    axes = F.array(
-        axis(0, "Year", F.col("Year"), F.col("Year").cast("string")),
-        axis(1, "QuarterYear", F.col("QuarterKey"), F.col("QuarterYear")),
-        axis(2, "MonthYear", F.col("MonthKey"), F.col("MonthYear")),
-        axis(3, "WeekYear", F.col("WeekKey"), F.col("WeekYear")),
-        axis(4, "Date", date_key(F.col("Date")), F.date_format(F.col("Date"), "yyyy-MM-dd")),
-    )
-    fanned = joined.select(F.explode(axes).alias("a"), "Activities", "TotalKm", "TotalMin", "TotalElevation")
+    fanned = joined.select(F.explode(period_axes()).alias("a"), "Activities", "TotalKm", "TotalMin", "TotalElevation")
     fanned = fanned.select(F.col("a.o").alias("_o"), F.col("a.g").alias("Grain"),
                            F.col("a.k").cast("int").alias("PeriodKey"), F.col("a.l").alias("PeriodLabel"),
                            "Activities", "TotalKm", "TotalMin", "TotalElevation")
@@ -316,10 +314,6 @@ def running_shoe_usage(fact: DataFrame, dim_gears: DataFrame) -> DataFrame:
                       dim_gears)
 
 
-def sport_types_of(category: str) -> tuple[str, ...]:
-    return SPORT_CATEGORIES[category]
-
-
 def category_summary(fact: DataFrame) -> DataFrame:
     """Counts, totals, means and display texts per sport category."""
     return measure_query(fact, ["SportCategory"], ["Activities", "TotalKm", "TotalMin", "AvgHeartRate", "AvgVAM",

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stridewise import schemas
 from stridewise.functions.numeric import metres_to_km
-from stridewise.functions.time import capture_stamp, captured_at, parse_local_start, utc_month_key
+from stridewise.functions.time import capture_stamp, captured_at, parse_local_start
 from stridewise.operators.dedup import dedup_latest, distinct_states
-from stridewise.operators.history import scd2_history_chunked
+from stridewise.operators.history import scd2_history
 from stridewise.operators.merge import audit_stamp
 from stridewise.plans.params import instant
 
@@ -113,12 +113,12 @@ def reading_order() -> list:
 def gear_history(raw: DataFrame) -> DataFrame:
     """Type-2 wear history: one version per change of the rounded odometer.
 
-    Each gear's series is ordered per capture month, so a gear read far more
-    often than others does not end up as one task.
+    A gear has one reading per extraction run, so its series is short and one
+    window per gear is enough.
     """
     readings = conform_gears(raw)
-    hist = scd2_history_chunked(readings, key="GearID", tracked="Distance_km", order=reading_order(),
-                                valid_from="IngestedAt", chunk=utc_month_key(F.col("IngestedAt")))
+    hist = scd2_history(readings, key="GearID", tracked="Distance_km", order=reading_order(),
+                                valid_from="IngestedAt")
     return hist.select(*GEAR_HISTORY_COLUMNS)
 
 

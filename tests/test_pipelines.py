@@ -149,8 +149,6 @@ def test_missing_landing_reads_empty(spark):
     assert df.count() == 0 and df.schema == schemas.RAW_ACTIVITY
 
 
-
-
 def test_plain_upsert_replaces_matches_and_keeps_null_keys_apart(spark):
     from stridewise.operators.merge import upsert
 
@@ -173,20 +171,6 @@ def test_new_uploads_move_to_an_earlier_day_when_a_late_file_lands(spark, store,
     assert after == {"2026-02-01": (3, 1), "2026-02-10": (3, 1)}
 
 
-def test_chunked_history_equals_single_window(spark, raw_gears, sf001):
-    from stridewise.functions.time import utc_month_key
-    from stridewise.operators.history import scd2_history, scd2_history_chunked
-    from stridewise.sources import landed
-
-    for raw_rows in (raw_gears, landed.gear_readings(spark, sf001)):
-        readings = silver.conform_gears(raw_rows)
-        args = dict(key="GearID", tracked="Distance_km", order=silver.reading_order(), valid_from="IngestedAt")
-        whole = scd2_history(readings, **args).select(*silver.GEAR_HISTORY_COLUMNS)
-        chunked = scd2_history_chunked(readings, chunk=utc_month_key(F.col("IngestedAt")), **args) \
-            .select(*silver.GEAR_HISTORY_COLUMNS)
-        assert _rows(chunked) == _rows(whole)
-
-
 def test_landing_rerun_replaces_only_its_own_captures(spark, raw):
     from stridewise.sources import landed
 

@@ -37,6 +37,8 @@ REPORTS = {
     "current_wear_by_brand": gear_reports_sql.CURRENT_WEAR_BY_BRAND,
     "gear_state_as_of": gear_reports_sql.GEAR_STATE_AS_OF,
     "gear_monthly_wear": gear_reports_sql.GEAR_MONTHLY_WEAR,
+    "gear_wear_by_period": gear_reports_sql.GEAR_WEAR_BY_PERIOD,
+    "gear_wear_by_snapshot": gear_reports_sql.GEAR_WEAR_BY_SNAPSHOT,
     "gear_retirement_report": gear_reports_sql.GEAR_RETIREMENT_REPORT,
     "gear_reading_anomalies": gear_reports_sql.GEAR_READING_ANOMALIES,
     "gear_odometer_vs_activities": gear_reports_sql.GEAR_ODOMETER_VS_ACTIVITIES,
