@@ -60,9 +60,13 @@ def _log_counts(name: str, df: DataFrame) -> None:
 
 
 def silver_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine all landed dumps into ``stg_activities`` (created, or upserted) and return it."""
+    """Refine all landed dumps into ``stg_activities`` (created, or upserted) and return it.
+
+    Records without an id can't be merged; they are kept in ``rejected_activities``.
+    """
     store = new_store(spark)
     raw = _raw_activities(spark, source_dir)
+    store.replace("rejected_activities", silver.rejected_activities(raw))
     table = refresh.upsert_activities(store, silver.silver_activities(raw, run_as_of(spark)))
     _log_counts("stg_activities", table)
     return table
