@@ -27,7 +27,7 @@ from stridewise.llm.common import checkpointed
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-HASHES = 32
+HASHES = 48
 SMALLEST = 16
 BLOCK_ITEMS = 50_000
 FILTER_BITS = 18
