@@ -143,7 +143,6 @@ def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, erro
         .agg(F.count_if(passed).alias("_n"), *rejected)
     totals = totals.withColumn("_strata", F.count("*").over(Window.partitionBy(F.lit(0))))
     level = F.log(F.lit(error / len(CUTOFFS))) - F.log(F.col("_strata"))
-    totals = totals.withColumn("_strata", F.count("*").over(Window.partitionBy(F.lit(0))))
     chosen = []
     for rule, cutoffs in CUTOFFS.items():
         proven, best = F.lit(True), F.lit(None).cast("double")
