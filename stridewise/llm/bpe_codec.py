@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from itertools import islice
+from types import ModuleType
 from unicodedata import is_normalized
 
 import numpy as np
@@ -32,6 +34,7 @@ WINDOW = 64
 SLICE = 100
 KNOWN_RUNS = 150_000
 AT_ONCE = 4096
+KEPT_TOKENIZER = "stridewise_kept_tokenizer"
 
 MARK_BEHIND_WORD = re.compile(rb"[.,](?<=[a-z].)(?=[ \n])")
 
@@ -40,13 +43,21 @@ Token = tuple[int, int, int]
 
 
 def load_tokenizer(path: str):
-    """The tokenizer of a tokenizers .json file, without truncation or padding."""
+    """The tokenizer of a tokenizers .json file, without truncation or padding.
+
+    The library's threads never give back what they hold for a tokenizer, so a
+    Python worker loads one and keeps it for all its tasks. It is kept in a module
+    of its own, as this one's globals arrive anew with every task.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    kept = vars(sys.modules.setdefault(KEPT_TOKENIZER, ModuleType(KEPT_TOKENIZER)))
+    if kept.get("path") != path:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        kept.update(path=path, tokenizer=tokenizer)
+    return kept["tokenizer"]
 
 
 def space_only_separates(tokenizer) -> bool:
