@@ -19,7 +19,7 @@ from stridewise import schemas
 from stridewise.functions.time import captured_at
 from stridewise.jobs import run_as_of
 from stridewise.operators.merge import merge_latest
-from stridewise.plans import gold, quality, refresh, silver
+from stridewise.plans import gold, quality, refresh, reports, silver
 from stridewise.plans.params import instant
 from stridewise.session import fresh_workspace
 from stridewise.sources import landed, sinks
@@ -100,6 +100,11 @@ def gold_fct_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     return fct
 
 
+def endurance_insight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Heart rate at equal speed by quarter, read from the published activity fact."""
+    return reports.endurance_insight(gold_fct_activities(spark, source_dir))
+
+
 def gold_dim_gears(spark: SparkSession, source_dir: str) -> DataFrame:
     return new_store(spark).replace("dim_gears", gold.dim_gears(_raw_gears(spark, source_dir)))
 

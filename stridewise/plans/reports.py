@@ -318,3 +318,22 @@ def category_summary(fact: DataFrame) -> DataFrame:
     """Counts, totals, means and display texts per sport category."""
     return measure_query(fact, ["SportCategory"], ["Activities", "TotalKm", "TotalMin", "AvgHeartRate", "AvgVAM",
                                                   "SpeedKmh", "PaceText", "TotalTimeText"])
+
+
+def endurance_insight(fact: DataFrame) -> DataFrame:
+    """Mean heart rate per athlete, category, whole km/h and quarter, beside the last earlier quarter's.
+
+    A heart rate that falls over time at the same speed shows growing endurance.
+    Speeds are rounded half up in whole hundredths of km and minutes, so exactly.
+    """
+    km, minutes = (F.round(F.col(c) * 100).cast("long") for c in ("Distance_km", "MovingTime_min"))
+    counted = fact.where("ActivityDate IS NOT NULL AND AvgHeartRate IS NOT NULL AND Distance_km > 0 AND MovingTime_min > 0")
+    same = ["AthleteID", "SportCategory", "SpeedKmh"]
+    quarters = (counted.withColumns({"_km": km, "_min": minutes})
+                       .withColumn("SpeedKmh", F.expr("(120 * _km + _min) DIV (2 * _min)").cast("int"))
+                       .withColumn("QuarterKey", (F.year("ActivityDate") * 10 + F.quarter("ActivityDate")).cast("int"))
+                       .groupBy(*same, "QuarterKey")
+                       .agg(F.count("*").alias("Activities"), F.avg("AvgHeartRate").alias("AvgHeartRate")))
+    earlier = Window.partitionBy(*same).orderBy("QuarterKey")
+    return quarters.withColumns({"PrevQuarterKey": F.lag("QuarterKey").over(earlier),
+                                 "PrevHeartRate": F.lag("AvgHeartRate").over(earlier)})

@@ -201,3 +201,13 @@ GEAR_USAGE = f"WITH {STAR_CTES}," + _GEAR_USAGE.format(base=_BASE, facts="fct_ac
 
 RUNNING_SHOE_USAGE = (f"WITH {STAR_CTES}, runs AS (SELECT * FROM fct_activities WHERE SportCategory = 'Running'),"
                       + _GEAR_USAGE.format(base=_BASE, facts="runs", speed=_SPEED))
+
+ENDURANCE_INSIGHT = f"""WITH {FACT_CTES},
+a AS (SELECT *, round(Distance_km * 100)::BIGINT AS k, round(MovingTime_min * 100)::BIGINT AS m FROM fct_activities
+      WHERE ActivityDate IS NOT NULL AND AvgHeartRate IS NOT NULL AND Distance_km > 0 AND MovingTime_min > 0),
+g AS (SELECT AthleteID, SportCategory, ((120 * k + m) // (2 * m))::INTEGER AS SpeedKmh,
+             (year(ActivityDate) * 10 + quarter(ActivityDate))::INTEGER AS QuarterKey,
+             count(*) AS Activities, avg(AvgHeartRate) AS AvgHeartRate FROM a GROUP BY ALL)
+SELECT g.*, p.QuarterKey AS PrevQuarterKey, p.AvgHeartRate AS PrevHeartRate
+FROM g ASOF LEFT JOIN g AS p ON g.AthleteID = p.AthleteID AND g.SportCategory = p.SportCategory
+  AND g.SpeedKmh = p.SpeedKmh AND g.QuarterKey > p.QuarterKey"""

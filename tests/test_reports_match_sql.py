@@ -3,8 +3,8 @@
 import pytest
 
 from compare import diff, duck
-from stridewise import jobs
-from stridewise.plans import gear_reports_sql, quality_sql, reports_sql, silver_sql
+from stridewise import jobs, pipelines
+from stridewise.plans import gear_reports_sql, quality_sql, reports, reports_sql, silver_sql
 from stridewise.plans.star import Star
 
 REPORTS = {
@@ -91,3 +91,20 @@ def test_results_do_not_depend_on_session_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert not problems, problems
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_endurance_insight_from_the_published_fact(spark, folder, request):
+    source = request.getfixturevalue(folder)
+    problems = diff(pipelines.endurance_insight(spark, source), duck(source, reports_sql.ENDURANCE_INSIGHT))
+    assert not problems, problems
+
+
+def test_endurance_rounds_half_up_and_skips_quarters_without_activities(spark):
+    rows = [(1, "Running", "2026-01-05", 10.5, 60.0, 150.0), (1, "Running", "2026-02-05", 11.49, 60.0, 140.0),
+            (1, "Running", "2026-08-05", 11.0, 60.0, 130.0), (1, "Running", "2026-08-06", 0.0, 60.0, 99.0)]
+    fact = spark.createDataFrame(rows, "AthleteID long, SportCategory string, ActivityDate string, Distance_km double, "
+                                       "MovingTime_min double, AvgHeartRate double")
+    found = reports.endurance_insight(fact.withColumn("ActivityDate", fact["ActivityDate"].cast("date")))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "Running", 11, 20261, 2, 145.0, None, None), (1, "Running", 11, 20263, 1, 130.0, 20261, 145.0)]
