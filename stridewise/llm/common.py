@@ -18,21 +18,27 @@ def split_remainder(doc_id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def known_labels(labels: DataFrame, label: str, usable: Column | None = None) -> DataFrame:
+    """One row (doc_id, label) per document with a 0/1 ``label``.
+
+    Labels that are NULL or contradict each other are left out.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    if usable is not None:
+        known = known.where(usable)
+    return (known.groupBy("doc_id").agg(F.min(label).alias("_low"), F.max(label).alias("_high"))
+                 .where("_low = _high").select("doc_id", F.col("_low").cast("int").alias("label")))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int,
                     usable: Column | None = None) -> DataFrame:
     """Documents with a known 0/1 ``label``, at most ``size`` label rows of them.
 
     The sample is the same on every run (smallest hashes of doc_id), so the
-    joined side is bounded and can be broadcast. Labels that are NULL or
-    contradict each other are left out. Keeps the documents' columns and adds
-    ``label``.
+    joined side is bounded and can be broadcast. Keeps the documents' columns and
+    adds ``label``.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    if usable is not None:
-        known = known.where(usable)
-    known = (known.groupBy("doc_id").agg(F.min(label).alias("_low"), F.max(label).alias("_high"))
-                  .where("_low = _high").select("doc_id", F.col("_low").cast("int").alias("label"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    known = known_labels(labels, label, usable).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return documents.drop("label").join(F.broadcast(known), "doc_id")
 
 

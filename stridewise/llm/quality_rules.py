@@ -2,8 +2,8 @@
 
 Every rule compares one statistic of a text with a cutoff. Rejecting a good
 document is the risk. For each stratum and rule the cutoffs are tried from the
-loosest to the strictest on good holdout documents; a cutoff is accepted while
-an exact binomial test shows that it rejects at most ``risk`` of them. The error
+loosest to the strictest on all documents labelled good; a cutoff is accepted while
+a binomial test shows that it rejects at most ``risk`` of them. The error
 level of the tests is divided by the number of rules and strata, and trying
 cutoffs in a fixed order needs no further correction, so with probability
 ``1 - error`` no accepted cutoff exceeds its risk. A rule without an accepted
@@ -19,11 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewise.llm.common import labelled_sample
+from stridewise.llm.common import known_labels
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+# Binomial tails are summed over at most so many terms
+MOST_TERMS = 20_000
 
 # Cutoffs of each statistic, loosest first; a text above the cutoff is rejected
 CUTOFFS = {
@@ -115,7 +117,11 @@ def base_failure(counts: Column) -> Column:
 
 
 def log_binomial_tail(rejected: Column, tried: Column, risk: float) -> Column:
-    """log P(X <= rejected) for X binomial(tried, risk), summed exactly term by term."""
+    """log P(X <= rejected) for X binomial(tried, risk), summed exactly term by term.
+
+    Over ``MOST_TERMS`` rejections it is Chernoff's upper bound, which lies close
+    by at such counts and never proves what the exact sum would not.
+    """
     odds = F.log(F.lit(risk / (1 - risk)))
     first = tried * F.log(F.lit(1 - risk))
     start = F.struct(first.alias("term"), first.alias("sum"))
@@ -125,12 +131,19 @@ def log_binomial_tail(rejected: Column, tried: Column, risk: float) -> Column:
         high = F.greatest(state["sum"], term)
         return F.struct(term.alias("term"), (high + F.log1p(F.exp(F.least(state["sum"], term) - high))).alias("sum"))
 
-    steps = F.when(rejected > 0, F.sequence(F.lit(1).cast("long"), F.greatest(rejected, F.lit(1)).cast("long")))
-    return F.coalesce(F.aggregate(steps, start, add, lambda s: s["sum"]), first)
+    few = F.least(rejected, F.lit(MOST_TERMS))
+    steps = F.when(rejected > 0, F.sequence(F.lit(1).cast("long"), F.greatest(few, F.lit(1)).cast("long")))
+    exact = F.coalesce(F.aggregate(steps, start, add, lambda s: s["sum"]), first)
+    passed = tried - rejected
+    bound = F.when(rejected < tried * risk, rejected * F.log(tried * risk / rejected)
+                   + passed * F.log(tried * (1 - risk) / passed)).otherwise(0.0)
+    return F.when(rejected > MOST_TERMS, bound).otherwise(exact)
 
 
 def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, error: float = 0.05) -> DataFrame:
-    """Strictest proven cutoff of each rule: one row per stratum, one column per rule (NULL: none).
+    """Strictest proven cutoff of each rule: one column per rule (NULL: none).
+
+    Strata with too few good documents to prove any cutoff have no row.
 
     ``counted`` holds good documents with their ``text_counts``; those that fail
     the base conditions are passed over.
@@ -143,6 +156,7 @@ def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, erro
         .agg(F.count_if(passed).alias("_n"), *rejected)
     totals = totals.withColumn("_strata", F.count("*").over(Window.partitionBy(F.lit(0))))
     level = F.log(F.lit(error / len(CUTOFFS))) - F.log(F.col("_strata"))
+    totals = totals.where(F.col("_n") * F.log(F.lit(1 - risk)) <= level)
     chosen = []
     for rule, cutoffs in CUTOFFS.items():
         proven, best = F.lit(True), F.lit(None).cast("double")
@@ -157,16 +171,15 @@ def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, erro
 
 
 def with_verdict(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.01,
-                 error: float = 0.05, holdout_size: int = 20000, text_col: str = "text") -> DataFrame:
+                 error: float = 0.05, text_col: str = "text") -> DataFrame:
     """Append ``text_counts`` (a struct), ``base_failed`` and ``kept``.
 
-    Cutoffs are learned from at most ``holdout_size`` documents labelled good in
-    ``labels``, stratum by stratum; their table is as small as the strata in that
-    holdout. Strata without good documents have no cutoffs, so only the base
+    Cutoffs are learned from all documents labelled good in ``labels``, stratum by
+    stratum. Strata with too few good documents have no cutoffs, so only the base
     conditions apply there.
     """
-    good = labelled_sample(documents.select("doc_id", F.col(text_col).alias("text"), F.col(stratum).alias("_group")),
-                           labels, "quality", holdout_size, F.col("quality") == 1)
+    good = (documents.select("doc_id", F.col(text_col).alias("text"), F.col(stratum).alias("_group"))
+                     .join(known_labels(labels, "quality", F.col("quality") == 1), "doc_id"))
     cutoffs = certified_cutoffs(good.select("_group", text_counts(F.col("text")).alias("text_counts")),
                                 "_group", risk, error)
     counted = (documents.withColumn("text_counts", text_counts(F.col(text_col)))
