@@ -2,8 +2,9 @@
 
 A text is made canonical by lower case, dropped copyright lines, one spelling for
 words that licences spell in several ways, and single spaces for punctuation and
-white space. Equal digests then mean the same licence text. Whole documents and
-their single lines are looked up. Everything is a DataFrame expression.
+white space. Equal digests then mean the same licence text. Whole documents, their
+paragraphs and their single lines are looked up, so a licence is also found above
+source code or in a comment. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewise.llm.license_texts import FULL_TEXTS, NOTICES
+from stridewise.llm.license_texts import FULL_TEXTS, NOTICES, PASSAGES
 from stridewise.operators.star import MAX_BROADCAST_ROWS, bounded_broadcast
 
 # Spellings that licence texts use for the same word: variant, common form
@@ -24,6 +25,9 @@ SPELLINGS = [
 ]
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\n]*\b(?:1[0-9]{3}|2[0-9]{3}|holders?\b|owners?\b)[^\n]*$"
 
+# Blank lines in canonical text; the second form keeps a numbered list with the text before it
+GAPS = (r"\n *\n[\n ]*+", r"\n *\n[\n ]*+(?![0-9]{1,2} )")
+
 
 def canonical(text: Column) -> Column:
     """Canonical words of ``text``, keeping its line breaks."""
@@ -40,25 +44,33 @@ def digest(canonical_text: Column) -> Column:
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Table (license_id, digest) of the built-in licence texts or of ``texts``."""
-    rows = spark.createDataFrame(texts or NOTICES + FULL_TEXTS, "license_id string, text string")
+    rows = spark.createDataFrame(texts or NOTICES + PASSAGES + FULL_TEXTS, "license_id string, text string")
     return rows.select("license_id", digest(canonical(F.col("text"))).alias("digest")).distinct()
 
 
 def find_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
     """Licences of each document: doc_id, license_id, n_lines, whole_document.
 
-    n_lines counts the lines that state the licence; whole_document tells that the
-    text is nothing but that licence. Rows with the same doc_id are counted
+    n_lines counts the lines that state the licence by themselves, so it is 0 for one
+    that only longer paragraphs state; whole_document tells that the text is nothing
+    but that licence. Rows with the same doc_id are counted
     together. Documents without a known licence text have no row, nor have NULL
     and empty texts.
     """
     known = bounded_broadcast(known, MAX_BROADCAST_ROWS, known.count())
     texts = documents.select("doc_id", canonical(F.col(text_col)).alias("_text"))
-    parts = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
-    texts = texts.withColumn("_lines", parts)
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), digest(F.col("_text")).alias("digest"))),
-                     F.transform("_lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest"))))
+    lines = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
+    paragraphs = F.filter(F.array_union(*[F.split("_text", gap) for gap in GAPS]),
+                          lambda part: F.contains(F.btrim(part, F.lit(" \n")), F.lit("\n")))
+    texts = texts.withColumn("_lines", lines).withColumn("_paragraphs", paragraphs)
+
+    def unit(kind: str, text: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), digest(text).alias("digest"))
+
+    units = F.concat(F.array(unit("document", F.col("_text"))), F.transform("_lines", lambda x: unit("line", x)),
+                     F.transform("_paragraphs", lambda x: unit("paragraph", x)))
     found = (texts.select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*")
                   .join(known, "digest"))
     return (found.groupBy("doc_id", "license_id")
-                 .agg(F.count_if(~F.col("whole")).alias("n_lines"), F.bool_or("whole").alias("whole_document")))
+                 .agg(F.count_if(F.col("kind") == "line").alias("n_lines"),
+                      F.bool_or(F.col("kind") == "document").alias("whole_document")))
