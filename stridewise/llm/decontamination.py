@@ -28,7 +28,9 @@ from stridewise.llm.common import checkpointed
 SHINGLE = 5
 CONTAINMENT = 0.8
 HASHES = 48
-SMALLEST = 16
+# Classes below SHORT, for items of a few shingles, are searched by slices of a document: their many windows take memory
+SHORT = 4
+SLICE = 1 << 14
 BLOCK_ITEMS = 50_000
 FILTER_BITS = 18
 SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -53,8 +55,8 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def size_class(positions: int) -> int:
-    """Class c holds items of up to SMALLEST * 2**c shingles."""
-    return max(0, int(np.ceil(np.log2(max(positions, 1) / SMALLEST))))
+    """Class c holds items of up to 2**c shingles and over half as many."""
+    return max(positions - 1, 0).bit_length()
 
 
 def block_minima(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -85,23 +87,33 @@ class BenchmarkIndex:
         for size, pairs in sorted(values.items()):
             pairs.sort()
             keys = np.array([v for v, _ in pairs], np.uint64)
-            some = np.zeros(1 << FILTER_BITS, bool)
-            some[keys >> np.uint64(64 - FILTER_BITS)] = True
-            self.classes[size] = keys, np.array([k for _, k in pairs]), some
+            shift = np.uint64(64 - max(FILTER_BITS, (4 * len(keys)).bit_length()))
+            some = np.zeros(1 << (64 - int(shift)), bool)
+            some[keys >> shift] = True
+            self.classes[size] = keys, np.array([k for _, k in pairs]), some, shift
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """Items that share a MinHash value with some window of the document."""
+        found = self.search(hashes, [c for c in self.classes if c >= SHORT])
+        short = [c for c in self.classes if c < SHORT]
+        for at in range(0, len(hashes) if short else 0, SLICE):
+            found |= self.search(hashes[at:at + SLICE + (1 << SHORT)], short)
+        return found
+
+    def search(self, hashes: np.ndarray, classes: list[int]) -> set[int]:
+        """Candidates of some size classes, given in ascending order."""
         found: set[int] = set()
         minima, size = None, 0
-        for wanted, (keys, owner, some) in self.classes.items():
+        for wanted in classes:
+            keys, owner, some, shift = self.classes[wanted]
             if minima is None:
-                minima, size = block_minima(hashes, SMALLEST << wanted), wanted
+                minima, size = block_minima(hashes, 1 << wanted), wanted
             while size < wanted:
                 if len(minima) % 2:
                     minima = np.vstack([minima, minima[-1:]])
                 minima, size = np.minimum(minima[::2], minima[1::2]), size + 1
             windows = np.minimum(minima[:-1], minima[1:]) if len(minima) > 1 else minima
-            values = windows[some[windows >> np.uint64(64 - FILTER_BITS)]]
+            values = windows[some[windows >> shift]]
             at = np.searchsorted(keys, values)
             for v, k in zip(values.tolist(), at.tolist()):
                 while k < len(keys) and int(keys[k]) == v:
