@@ -4,7 +4,9 @@ Patterns find assignments ("token = ..."), access key ids and long hex runs. A
 window then slides over every other long string; its Shannon entropy is kept up
 to date as one character enters and one leaves. Strings whose highest entropy
 reaches the limit of their character class are secrets too, unless they match an
-allow-list (addresses, identifiers, placeholders).
+allow-list (identifiers, placeholders). Of an address, only the host and path parts
+made of plain words are allowed; its user-info, query and other path parts are
+searched one by one.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ ALLOWED = re.compile(
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"       # UUID
     r"|(?=.*(example|sample|placeholder|changeme|dummy|your[_-])).*"
     r"|[a-z]+([-_/][a-z]+)+[0-9]{0,4}"                 # slugs and paths
+    r"|(?-i:[A-Z]?[a-z]{2,}([A-Z][a-z]{2,}|By|Of|To|Is|In|On|Id|At|As|Or)+[0-9]{0,4})"  # camel-case names
     r"|[0-9+/_=-]+",                                   # numbers, rules, separators
     re.IGNORECASE)
 ADDRESS_BEFORE = re.compile(r"(://|www\.|@)\S*\Z")
+USER_INFO_AFTER = re.compile(r"[^\s/?#@]*@")
+PATH_PART = re.compile(r"[^/=]{20,}=*")
+QUERY_VALUE = re.compile(r"(?:(?<==)|\A)[^=]{20,}=*")
+PLAIN_PART = re.compile(r"([A-Z]?[a-z]+|[0-9]+)([-_+]([A-Z]?[a-z]+|[0-9]+))*=*")
 STEP = np.arange(WINDOW + 1)
 # n * log2(n) for each count a window can hold
 N_LOG_N = (STEP * np.log2(np.maximum(STEP, 1))).tolist()
@@ -45,7 +52,7 @@ def character_class(string: str) -> str | None:
     lower = any("a" <= c <= "z" for c in string)
     upper = any("A" <= c <= "Z" for c in string)
     digits = sum("0" <= c <= "9" for c in string)
-    if digits < 2 or not (lower or upper):
+    if not (lower or upper) or (digits < 2 and not (lower and upper)):
         return None
     if not set(string.lower()) - set("0123456789abcdef"):
         return "hex"
@@ -76,6 +83,24 @@ def highest_entropy(string: str, window: int = WINDOW) -> float:
     return N_LOG_N[width] / width - lowest / width if width == window else np.log2(width) - lowest / width
 
 
+def searched_parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The parts of a long string that may be keys: all of it, or inside an address all but host and plain words."""
+    found = ADDRESS_BEFORE.search(text[max(0, start - 200):start + 2])
+    if not found:
+        return [] if text[end:end + 1] == "@" else [(start, end)]
+    before = found[0][len(found[1]):]
+    if "?" in before or "#" in before:
+        parts = QUERY_VALUE.finditer(text[start:end])
+    else:
+        host_end = start
+        if "/" not in before and not (found[1] == "://" and USER_INFO_AFTER.match(text, end, end + 200)):
+            host_end = text.find("/", start + 2 * text.startswith("//", start), end)
+            if host_end < 0:
+                return []
+        parts = PATH_PART.finditer(text[start:end], host_end - start)
+    return [(start + m.start(), start + m.end()) for m in parts if not PLAIN_PART.fullmatch(m[0])]
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start, then kind; ends are exclusive.
 
@@ -96,13 +121,12 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
             start, end = m.span()
             while taken and taken[0][1] <= start:
                 taken.pop(0)
-            kind = character_class(m[0])
-            if (kind is None or any(a < end and b > start for a, b, _ in taken[:8])
-                    or ALLOWED.fullmatch(m[0]) or ADDRESS_BEFORE.search(text[max(0, start - 200):start])
-                    or text[end:end + 1] == "@"):
-                continue
-            if highest_entropy(m[0]) >= LIMITS[kind]:
-                spans.append((start, end, "entropy"))
+            for a, b in searched_parts(text, start, end):
+                part = text[a:b]
+                kind = character_class(part)
+                if (kind and not any(x < b and y > a for x, y, _ in taken[:8]) and not ALLOWED.fullmatch(part)
+                        and highest_entropy(part) >= LIMITS[kind]):
+                    spans.append((a, b, "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
