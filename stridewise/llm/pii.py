@@ -8,18 +8,20 @@ programming picks the boundaries and types that are jointly best. Spans it is
 sure of, and that no pattern has found, are added.
 
 The model learns from the patterns' own finds in a bounded sample, shown again
-without their leading mark, so that it can know them in other forms.
+without their leading mark, so that it can know them in other forms. The sample
+holds so many pieces of text of each kind, however rare personal data is.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,6 +36,9 @@ MARKED = re.compile(r"[0-9@]")
 LONGEST = 5
 CONTEXT = 2
 SURE = 4.0
+# Pieces of text to learn from: for each kind that the patterns find in them, and without any
+PIECES_PER_KIND = 120
+PLAIN_PIECES = 240
 
 Span = tuple[int, int, str]
 
@@ -254,18 +259,35 @@ def fit_spans(examples: list[str], rounds: int = 12, rate: float = 0.3, penalty:
     return model
 
 
-def fit_pii(documents: DataFrame, text_col: str = "text", sample_size: int = 600) -> SpanModel:
-    """Learn from at most ``sample_size`` short pieces of text around numbers and "@"."""
+def short_pieces(text: str) -> list[str]:
+    """The regions of a text that are short enough to learn from."""
+    if not MARKED.search(text):
+        return []
+    pieces = [text[words[0][0]:words[-1][1]] for words in regions(text) if len(words) <= 12]
+    return [piece for piece in pieces if len(piece) < 400]
 
-    @F.pandas_udf("array<string>")
+
+def fit_pii(documents: DataFrame, text_col: str = "text", per_kind: int = PIECES_PER_KIND,
+            plain: int = PLAIN_PIECES) -> SpanModel:
+    """Learn from short pieces of text around numbers and "@".
+
+    At most ``per_kind`` pieces are drawn for each kind of personal data, and
+    ``plain`` pieces without any.
+    """
+
+    @F.pandas_udf("array<struct<piece: string, kind: string>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        return pd.Series([[t[w[0][0]:w[-1][1]] for w in regions(t) if len(w) <= 12] if MARKED.search(t) else []
+        return pd.Series([[{"piece": piece, "kind": kind} for piece in short_pieces(t)
+                           for kind in sorted({k for _, _, k in pattern_spans(piece)}) or ["plain"]]
                           for t in texts], dtype=object)
 
-    found = (documents.select(F.explode(pieces(F.coalesce(F.col(text_col), F.lit("")))).alias("piece"))
-                      .where(F.length("piece") < 400).groupBy("piece").count()
-                      .orderBy(F.xxhash64("piece"), "piece").limit(sample_size))
-    return fit_spans([r["piece"] for r in found.collect()])
+    found = documents.select(F.inline(pieces(F.coalesce(F.col(text_col), F.lit(""))))).distinct()
+    # the rank is cut before the shuffle too, so a common kind does not land in one task
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("piece"), "piece"))
+    drawn = (found.withColumn("_rank", rank).where(F.col("_rank") <= max(per_kind, plain))
+                  .where(F.col("_rank") <= F.when(F.col("kind") == "plain", plain).otherwise(per_kind)))
+    texts = {r["piece"] for r in drawn.select("piece").collect()}
+    return fit_spans(sorted(texts, key=lambda t: (zlib.crc32(t.encode()), t)))
 
 
 def find_personal_data(text: str | None, model: SpanModel | None = None) -> tuple[list[Span], list[Span]]:
