@@ -51,6 +51,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column, most_broadcast: int = 100_000) -> DataFrame:
+    """``rows`` with the columns of their group; rows without a group keep NULLs.
+
+    ``groups`` has one row per ``key`` (NULL is a key like any other) and ``group_size``,
+    the number of rows with it; it is read several times, so it should be stored.
+    At most ``most_broadcast`` groups are broadcast: all of them, or else those that
+    hold over a thousandth of the rows. The other groups are joined by a shuffle, in
+    which the rows that already have their group are dealt out by ``spread``.
+    """
+    added = [c for c in groups.columns if c not in (key, "group_size")]
+    held = groups.agg(F.count("*").alias("groups"), F.sum("group_size").alias("rows")).first()
+    small = F.lit(held["groups"] <= most_broadcast)
+    large = small | (F.col("group_size") * 1000 > (held["rows"] or 0))
+
+    def named(part: DataFrame, mark: str) -> DataFrame:
+        return part.select(F.col(key).alias(f"_key{mark}"), F.lit(True).alias(f"_found{mark}"),
+                           *[F.col(c).alias(f"{c}{mark}") for c in added])
+
+    first = named(groups.where(large), "_1")
+    out = rows.join(F.broadcast(first), F.col(key).eqNullSafe(F.col("_key_1")), "left")
+    if held["groups"] <= most_broadcast:
+        return out.select(*rows.columns, *[F.col(f"{c}_1").alias(c) for c in added])
+    second = named(groups.where(~large), "_2").withColumn("_part_2", F.lit(0))
+    part = F.when(F.col("_found_1"), F.pmod(F.xxhash64(spread), F.lit(4096)).cast("int") + 1).otherwise(0)
+    out = out.withColumn("_part", part)
+    out = out.join(second, out[key].eqNullSafe(second["_key_2"]) & (out["_part"] == second["_part_2"]), "left")
+    return out.select(*rows.columns, *[F.coalesce(f"{c}_1", f"{c}_2").alias(c) for c in added])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
 

@@ -1,7 +1,8 @@
 """Corpus jobs: each takes the session and the folder of the tables and returns its report.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``benchmark`` (item_id, text) as Parquet.
+(doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html)
+and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from stridewise.llm import (
     bpe_codec,
     decontamination,
+    html_extraction,
+    importance_sampling,
     licenses,
     pii,
     quality_model,
@@ -22,6 +25,7 @@ from stridewise.llm import (
     simhash,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from stridewise.llm.common import read_table, split_remainder
 
@@ -112,3 +116,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.with_personal_data(documents, pii.fit_pii(documents)).select("doc_id", "personal_data.*")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", sha256("pattern_spans").alias("base_sha256"),
                         "spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return (html_extraction.with_main_text(pages).select("page_id", "url", "text")
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark, and the quarter that is drawn by it."""
+    drawn = importance_sampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte code of each embedding with its error."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
