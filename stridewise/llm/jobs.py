@@ -27,7 +27,7 @@ from stridewise.llm import (
     toxicity,
     vector_codes,
 )
-from stridewise.llm.common import read_table, split_remainder
+from stridewise.llm.common import checkpointed, read_table, split_remainder
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
@@ -104,8 +104,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
-    judged = quality_rules.with_verdict(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return judged.select("doc_id", *[f"text_counts.{c}" for c in
+    counted = checkpointed(read_table(spark, folder, "documents")
+                           .select("doc_id", "lang", quality_rules.text_counts(F.col("text")).alias("text_counts")))
+    cutoffs = quality_rules.learned_cutoffs(counted, read_table(spark, folder, "labels"))
+    return quality_rules.judged(counted, cutoffs).select("doc_id", *[f"text_counts.{c}" for c in
                                      ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                          "base_failed", "kept")
 

@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
 Every rule compares one statistic of a text with a cutoff. Rejecting a good
-document is the risk. For each stratum and rule the cutoffs are tried from the
-loosest to the strictest on all documents labelled good; a cutoff is accepted while
-a binomial test shows that it rejects at most ``risk`` of them. The error
-level of the tests is divided by the number of rules and strata, and trying
+document is the risk; ``risk`` bounds the share of a stratum's good documents that all
+rules together reject, and each rule has an equal part of it. For each stratum and rule
+the cutoffs are tried from the loosest to the strictest on all documents labelled good;
+a cutoff is accepted while an exact binomial test shows that the rule keeps to its part.
+The error level of the tests is divided by the number of rules and strata, and trying
 cutoffs in a fixed order needs no further correction, so with probability
-``1 - error`` no accepted cutoff exceeds its risk. A rule without an accepted
-cutoff rejects nothing in that stratum.
+``1 - error`` no stratum exceeds its risk. A rule without an accepted cutoff rejects
+nothing in that stratum.
 
 Everything here is a DataFrame expression.
 """
@@ -15,6 +16,7 @@ Everything here is a DataFrame expression.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log, pi
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,6 @@ from stridewise.llm.common import known_labels
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-# Binomial tails are summed over at most so many terms
-MOST_TERMS = 20_000
 
 # Cutoffs of each statistic, loosest first; a text above the cutoff is rejected
 CUTOFFS = {
@@ -116,31 +116,40 @@ def base_failure(counts: Column) -> Column:
     return (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
 
 
-def log_binomial_tail(rejected: Column, tried: Column, risk: float) -> Column:
-    """log P(X <= rejected) for X binomial(tried, risk), summed exactly term by term.
-
-    Over ``MOST_TERMS`` rejections it is Chernoff's upper bound, which lies close
-    by at such counts and never proves what the exact sum would not.
-    """
-    odds = F.log(F.lit(risk / (1 - risk)))
-    first = tried * F.log(F.lit(1 - risk))
-    start = F.struct(first.alias("term"), first.alias("sum"))
+def log_factorial_excess(x: Column) -> Column:
+    """log(x!) less Stirling's formula; the series is exact to double precision from 16 on."""
+    stirling = (x + 0.5) * F.log(x) - x + F.lit(0.5 * log(2 * pi))
+    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / (x * x)) / (x * x)) / (x * x)) / x
+    return F.when(x < 16, F.log(F.factorial(F.least(x, F.lit(16)).cast("int"))) - stirling).otherwise(series)
 
-    def add(state: Column, i: Column) -> Column:
-        term = state["term"] + F.log((tried - i + 1) / i) + odds
-        high = F.greatest(state["sum"], term)
-        return F.struct(term.alias("term"), (high + F.log1p(F.exp(F.least(state["sum"], term) - high))).alias("sum"))
-
-    few = F.least(rejected, F.lit(MOST_TERMS))
-    steps = F.when(rejected > 0, F.sequence(F.lit(1).cast("long"), F.greatest(few, F.lit(1)).cast("long")))
-    exact = F.coalesce(F.aggregate(steps, start, add, lambda s: s["sum"]), first)
-    passed = tried - rejected
-    bound = F.when(rejected < tried * risk, rejected * F.log(tried * risk / rejected)
-                   + passed * F.log(tried * (1 - risk) / passed)).otherwise(0.0)
-    return F.when(rejected > MOST_TERMS, bound).otherwise(exact)
 
+def log_binomial_tail(rejected: Column, tried: Column, risk: float) -> Column:
+    """log P(X <= rejected) for X binomial(tried, risk), exact to double precision.
 
-def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, error: float = 0.05) -> DataFrame:
+    The terms are summed from the largest downwards until they no longer matter. From
+    the mean on the result is 0, its upper bound: no such count proves anything.
+    """
+    def deviance(x: Column, mean: Column) -> Column:
+        return x * F.log(x / mean) + mean - x
+
+    r, n = rejected.cast("double"), tried.cast("double")
+    passed = n - r
+    largest = (log_factorial_excess(n) - log_factorial_excess(r) - log_factorial_excess(passed)
+               - deviance(r, n * risk) - deviance(passed, n * (1 - risk)) - 0.5 * F.log(2 * pi * r * passed / n))
+    odds = (1 - risk) / risk
+    fall = 1 - r * odds / (passed + 1)  # each term is smaller than the one before by at least this share
+    spread = 9 * F.sqrt(n * risk * (1 - risk)) + 10
+    terms = F.least(r, F.ceil(F.least(40 / F.greatest(fall, F.lit(1e-9)), spread)).cast("double")).cast("long")
+    one = F.lit(1.0)
+    below = F.aggregate(F.sequence(F.lit(1).cast("long"), F.greatest(terms, F.lit(1).cast("long"))),
+                        F.struct(one.alias("term"), one.alias("sum")),
+                        lambda s, k: let(s["term"] * (r - k + 1) * odds / (passed + k),
+                                         lambda term: F.struct(term.alias("term"), (s["sum"] + term).alias("sum"))),
+                        lambda s: s["sum"])
+    return (F.when(r == 0, n * log(1 - risk)).when(r < n * risk, largest + F.log(below)).otherwise(0.0))
+
+
+def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """Strictest proven cutoff of each rule: one column per rule (NULL: none).
 
     Strata with too few good documents to prove any cutoff have no row.
@@ -148,6 +157,7 @@ def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, erro
     ``counted`` holds good documents with their ``text_counts``; those that fail
     the base conditions are passed over.
     """
+    risk = risk / len(CUTOFFS)
     counts = F.col("text_counts")
     statistics, passed = rule_statistics(counts), ~base_failure(counts)
     rejected = [F.count_if(passed & (statistics[rule] > cutoff)).alias(f"{rule}_{k}")
@@ -170,21 +180,25 @@ def certified_cutoffs(counted: DataFrame, stratum: str, risk: float = 0.01, erro
     return tested.select("_stratum", *chosen)
 
 
-def with_verdict(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.01,
-                 error: float = 0.05, text_col: str = "text") -> DataFrame:
-    """Append ``text_counts`` (a struct), ``base_failed`` and ``kept``.
+def learned_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.05,
+                    error: float = 0.05) -> DataFrame:
+    """Cutoffs of each stratum from all documents labelled good in ``labels``.
+
+    ``counted`` holds doc_id, the stratum and ``text_counts``. Only these small columns
+    are joined with the labels, never the texts.
+    """
+    good = (counted.select("doc_id", F.col(stratum).alias("_group"), "text_counts")
+                   .join(known_labels(labels, "quality", F.col("quality") == 1), "doc_id"))
+    return certified_cutoffs(good, "_group", risk, error)
+
+
+def judged(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Append ``base_failed`` and ``kept`` to documents with their ``text_counts``.
 
-    Cutoffs are learned from all documents labelled good in ``labels``, stratum by
-    stratum. Strata with too few good documents have no cutoffs, so only the base
-    conditions apply there.
+    Where a stratum has no cutoffs only the base conditions apply.
     """
-    good = (documents.select("doc_id", F.col(text_col).alias("text"), F.col(stratum).alias("_group"))
-                     .join(known_labels(labels, "quality", F.col("quality") == 1), "doc_id"))
-    cutoffs = certified_cutoffs(good.select("_group", text_counts(F.col("text")).alias("text_counts")),
-                                "_group", risk, error)
-    counted = (documents.withColumn("text_counts", text_counts(F.col(text_col)))
-                        .withColumn("_own", F.coalesce(F.col(stratum).cast("string"), F.lit(""))))
-    joined = counted.join(F.broadcast(cutoffs), F.col("_own") == F.col("_stratum"), "left")
+    own = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
+    joined = counted.withColumn("_own", own).join(F.broadcast(cutoffs), F.col("_own") == F.col("_stratum"), "left")
 
     def keeps(counts: Column) -> Column:
         good_enough = ~base_failure(counts)
@@ -195,3 +209,16 @@ def with_verdict(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
     return (joined.withColumn("base_failed", let(F.col("text_counts"), base_failure))
                   .withColumn("kept", let(F.col("text_counts"), keeps))
                   .drop("_own", "_stratum", *[f"_{rule}" for rule in CUTOFFS]))
+
+
+def with_verdict(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.05,
+                 error: float = 0.05, text_col: str = "text") -> DataFrame:
+    """Append ``text_counts`` (a struct), ``base_failed`` and ``kept``.
+
+    Texts are counted once to learn the cutoffs and once to judge them, so that they
+    needn't travel. Where the texts themselves aren't wanted, store their counts and
+    call ``learned_cutoffs`` and ``judged``. NULL and empty texts fail; repeated rows
+    get the same verdict.
+    """
+    counted = documents.withColumn("text_counts", text_counts(F.col(text_col)))
+    return judged(counted, learned_cutoffs(counted, labels, stratum, risk, error), stratum)

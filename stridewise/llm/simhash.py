@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewise.llm.common import checkpointed
+from stridewise.llm.common import checkpointed, join_groups
 from stridewise.llm.components import connected_components
 
 BITS = 64
@@ -193,13 +193,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     marked = checkpointed(
         with_fingerprint(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), shingle_words)
         .select("doc_id", F.xxhash64("text").alias("digest"), "fingerprint"))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     sets = link_fingerprints(distinct.select("fingerprint"), max_bits)
-    placed = (distinct.join(sets, distinct["fingerprint"] == sets["node"], "left")
-                      .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(smallest, "component").select("fingerprint", "component_id", "component"),
-                       "fingerprint")
+    placed = checkpointed(distinct.join(sets, distinct["fingerprint"] == sets["node"], "left")
+                          .select("fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("component")))
+    smallest = checkpointed(placed.groupBy("component").agg(F.min("first_id").alias("component_id"),
+                                                            F.count("*").alias("group_size")))
+    named = (join_groups(placed, smallest, "component", F.col("fingerprint"))
+             .select("fingerprint", "component_id", "component", F.col("copies").alias("group_size")))
+    return join_groups(marked, checkpointed(named), "fingerprint", F.col("doc_id"))
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -209,10 +211,11 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: i
     """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
     kept = (groups.groupBy("component")
-                  .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id").alias("_id"),
+                  .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
                                       F.col("digest").alias("_digest"))).alias("_kept"))
-                  .select("_kept._id", "_kept._digest"))
-    rows = documents.withColumn("_text_digest", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_text_digest"] == kept["_digest"])
-    return (rows.join(kept, same, "left_semi")
-                .dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))
+                  .select("_kept.*"))
+    # the join and the removal of repeated rows use the same columns, so texts are dealt out once
+    keys = ["_none", "_id", "_digest"]
+    rows = documents.withColumns({"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)),
+                                  "_digest": F.xxhash64("text")})
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*documents.columns)
