@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str,
+def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | Sequence[str],
                  stamp: str = "LastUpdated") -> DataFrame:
     """Merge ``batch`` into ``target``: update matched keys, insert new ones, delete nothing.
 
-    Where both hold a key the row with the newer ``version`` wins (a NULL version
-    loses), and the batch row on a tie, so an old capture landing late never
+    Where both hold a key the row with the newer ``version`` wins (of several version
+    columns the first that differs decides, NULL being oldest), and the batch row on a tie, so an old capture landing late never
     undoes a newer one. Every key present in the batch takes the batch's
     ``stamp``; other target rows stay unchanged. Applying the same batch twice
     changes nothing.
@@ -34,8 +34,9 @@ def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], versi
     for k in keys:
         in_batch = in_batch & F.col(f"_b.{k}").isNotNull()
         in_target = in_target & F.col(f"_t.{k}").isNotNull()
-    tv, bv = F.col(f"_t.{version}"), F.col(f"_b.{version}")
-    take_batch = in_batch & (~in_target | tv.isNull() | (bv.isNotNull() & (bv >= tv)))
+    versions = [version] if isinstance(version, str) else version
+    newer = F.struct(*[F.col(f"_b.{v}") for v in versions]) >= F.struct(*[F.col(f"_t.{v}") for v in versions])
+    take_batch = in_batch & (~in_target | newer)
     cols = []
     for c in target.columns:
         if c == stamp:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stridewise import schemas
 from stridewise.functions.time import captured_at
 from stridewise.jobs import run_as_of
-from stridewise.operators.merge import merge_latest
 from stridewise.plans import gold, quality, refresh, reports, silver
 from stridewise.plans.params import instant
 from stridewise.session import fresh_workspace
@@ -50,6 +49,10 @@ def _raw_gears(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed.scan_optional(spark, lambda: landed.gear_readings(spark, source_dir), schemas.RAW_GEAR)
 
 
+def _activity_batch(raw: DataFrame, as_of: str) -> DataFrame:
+    return silver.activity_batch(silver.latest_records(raw), as_of)
+
+
 def _log_counts(name: str, df: DataFrame) -> None:
     if "SnapshotType" in df.columns:
         row = df.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("SnapshotType") == "Current", 1)).alias("c"),
@@ -67,7 +70,7 @@ def silver_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark)
     raw = _raw_activities(spark, source_dir)
     store.replace("rejected_activities", silver.rejected_activities(raw))
-    table = refresh.upsert_activities(store, silver.silver_activities(raw, run_as_of(spark)))
+    table = refresh.upsert_activities(store, _activity_batch(raw, run_as_of(spark)))
     _log_counts("stg_activities", table)
     return table
 
@@ -77,11 +80,8 @@ def activity_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark)
     raw = _raw_activities(spark, source_dir)
     cut = instant(UPSERT_CUT)
-    store.replace("stg_activities", silver.silver_activities(raw.where(F.col("landed_at") < cut), UPSERT_CUT),
-                  bucket_by=refresh.ACTIVITY_KEY)
-    batch = silver.silver_activities(raw.where(F.col("landed_at") >= cut), run_as_of(spark))
-    merged = merge_latest(store.read("stg_activities"), batch, [refresh.ACTIVITY_KEY], "CapturedAt")
-    return store.replace("stg_activities", merged, bucket_by=refresh.ACTIVITY_KEY)
+    refresh.upsert_activities(store, _activity_batch(raw.where(F.col("landed_at") < cut), UPSERT_CUT))
+    return refresh.upsert_activities(store, _activity_batch(raw.where(F.col("landed_at") >= cut), run_as_of(spark)))
 
 
 def silver_gear_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def silver_gear_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_fct_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark)
     as_of = run_as_of(spark)
-    stg = refresh.upsert_activities(store, silver.silver_activities(_raw_activities(spark, source_dir), as_of))
+    stg = refresh.upsert_activities(store, _activity_batch(_raw_activities(spark, source_dir), as_of))
     fct = store.replace("fct_activities", gold.fct_activities(stg, as_of))
     _log_counts("fct_activities", fct)
     return fct
@@ -118,7 +118,7 @@ def gold_fct_gears(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_dim_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark)
     as_of = run_as_of(spark)
-    stg = refresh.upsert_activities(store, silver.silver_activities(_raw_activities(spark, source_dir), as_of))
+    stg = refresh.upsert_activities(store, _activity_batch(_raw_activities(spark, source_dir), as_of))
     fct = store.replace("fct_activities", gold.fct_activities(stg, as_of))
     hist = store.overwrite("stg_gears", silver.gear_history(_raw_gears(spark, source_dir)))
     fctg = store.replace("fct_gears", gold.fct_gears(hist))
@@ -126,18 +126,21 @@ def gold_dim_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole refresh into a fresh workspace and return each table's counts."""
-    store = new_store(spark)
-    counts = refresh.refresh_star(store, _raw_activities(spark, source_dir), _raw_gears(spark, source_dir),
-                                  run_as_of(spark))
-    return store.replace("load_audit", counts)
+    """Bring all tables up to date and return each table's counts.
+
+    With ``stridewise.root`` set, the run continues the tables of earlier runs and needs
+    only what has landed since.
+    """
+    return refresh.refresh_star(new_store(spark), _raw_activities(spark, source_dir), _raw_gears(spark, source_dir),
+                                run_as_of(spark))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of every silver and gold table as the refresh would publish them."""
-    raw = _raw_activities(spark, source_dir)
-    tables = refresh.star_tables(raw, _raw_gears(spark, source_dir), run_as_of(spark))
-    return refresh.load_audit(tables, silver.rejected_activities(raw))
+    """What the tables hold after a refresh, from the counts that it logs while writing them."""
+    store = new_store(spark)
+    refresh.refresh_star(store, _raw_activities(spark, source_dir), _raw_gears(spark, source_dir), run_as_of(spark))
+    return (refresh.refresh_log(store).where(F.col("AsOf") == instant(run_as_of(spark)))
+            .select("TableName", "Rows", "CurrentRows", "HistoricalRows", "RejectedRows"))
 
 
 def raw_dump_validation(spark: SparkSession, source_dir: str) -> DataFrame:

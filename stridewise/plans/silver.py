@@ -46,18 +46,18 @@ def conform_activities(raw: DataFrame) -> DataFrame:
         F.col("device_name").alias("Device"),
         F.col("workout_type").try_cast("int").alias("WorkoutType"),
         captured_at(F.col("file_name")).alias("CapturedAt"),
-        F.col("landed_at").alias("_landed_at"),
+        F.col("landed_at").alias("LandedAt"),
     )
 
 
-def latest_records(raw: DataFrame) -> DataFrame:
-    """One raw record per activity id: newest capture, then latest landing, then any whole record.
+def latest_records(raw: DataFrame, arrival: str = "landed_at") -> DataFrame:
+    """One raw record per activity id: newest capture, then latest ``arrival``, then any whole record.
 
     Capture stamps order as text, so the choice is made on raw columns; parsing
     and typing then run only on the surviving rows, after the shuffle.
     """
     keyed = raw.where(F.col("id").isNotNull()).withColumn("_stamp", capture_stamp(F.col("file_name")))
-    latest = dedup_latest(keyed, ["id"], [F.col("_stamp").desc_nulls_last(), F.col("landed_at").desc_nulls_last()])
+    latest = dedup_latest(keyed, ["id"], [F.col("_stamp").desc_nulls_last(), F.col(arrival).desc_nulls_last()])
     return latest.drop("_stamp")
 
 
@@ -66,8 +66,13 @@ def silver_activities(raw: DataFrame, as_of: str | datetime | None = None) -> Da
 
     Rows with a NULL id cannot be merged and are left out (see ``rejected_activities``).
     """
-    latest = conform_activities(latest_records(raw)).select(*ACTIVITY_COLUMNS[:-1])
-    return audit_stamp(latest, "LastUpdated", instant(as_of))
+    return activity_batch(latest_records(raw), as_of).select(*ACTIVITY_COLUMNS)
+
+
+def activity_batch(latest: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    """Latest raw records as rows to merge into the stored ``stg_activities``."""
+    typed = audit_stamp(conform_activities(latest), "LastUpdated", instant(as_of))
+    return typed.select(*ACTIVITY_COLUMNS, "LandedAt")
 
 
 def rejected_activities(raw: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def rejected_activities(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("id").isNull())
 
 
-def conform_gears(raw: DataFrame) -> DataFrame:
+def conform_gears(raw: DataFrame, arrival: str = "landed_at") -> DataFrame:
     """Typed gear readings: km at 2 decimals, capture time as IngestedAt.
 
     A file read twice gives identical rows. They need no removal here: a copy
@@ -93,7 +98,7 @@ def conform_gears(raw: DataFrame) -> DataFrame:
         metres_to_km(F.col("distance")).alias("Distance_km"),
         F.col("weight").alias("Weight_kg"),
         captured_at(F.col("file_name")).alias("IngestedAt"),
-        F.col("landed_at").alias("_landed_at"),
+        F.col(arrival).alias("_landed_at"),
         F.col("distance").alias("_distance_m"),
         F.col("athlete_id").alias("_athlete_id"),
         F.col("resource_state").alias("_resource_state"),
@@ -116,10 +121,12 @@ def gear_history(raw: DataFrame) -> DataFrame:
     A gear has one reading per extraction run, so its series is short and one
     window per gear is enough.
     """
-    readings = conform_gears(raw)
-    hist = scd2_history(readings, key="GearID", tracked="Distance_km", order=reading_order(),
-                                valid_from="IngestedAt")
-    return hist.select(*GEAR_HISTORY_COLUMNS)
+    return gear_versions(conform_gears(raw)).select(*GEAR_HISTORY_COLUMNS)
+
+
+def gear_versions(readings: DataFrame) -> DataFrame:
+    """The wear history with all columns of each version's first reading."""
+    return scd2_history(readings, key="GearID", tracked="Distance_km", order=reading_order(), valid_from="IngestedAt")
 
 
 def gear_distinct_states(raw: DataFrame) -> DataFrame:

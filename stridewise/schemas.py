@@ -62,6 +62,9 @@ STG_ACTIVITIES = _struct(
     "GearID STRING, Device STRING, WorkoutType INT, CapturedAt TIMESTAMP, LastUpdated TIMESTAMP"
 )
 
+# stg_activities as stored: later loads need the landing time to settle equal captures.
+STORED_ACTIVITIES = T.StructType(STG_ACTIVITIES.fields + [T.StructField("LandedAt", T.TimestampType())])
+
 STG_GEARS = _struct(
     "GearID STRING, Version INT, Brand STRING, Model STRING, GearName STRING, "
     "IsPrimary BOOLEAN, IsRetired BOOLEAN, Distance_km DOUBLE, Weight_kg DOUBLE, "
@@ -95,6 +98,11 @@ DIM_CALENDAR = _struct(
     "DayOfWeekNumber INT, DayName STRING, IsWeekend BOOLEAN, IsCurrentMonth BOOLEAN"
 )
 
+REFRESH_LOG = _struct(
+    "AsOf TIMESTAMP, TableName STRING, Rows BIGINT, CurrentRows BIGINT, HistoricalRows BIGINT, "
+    "RejectedRows BIGINT, Inserted BIGINT"
+)
+
 # Declared default aggregation of fact columns, as a report applies them when a
 # column is dropped on a visual without an explicit measure.
 DEFAULT_AGGREGATION = {

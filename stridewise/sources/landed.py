@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from stridewise import schemas
-from stridewise.functions.time import captured_at
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -33,23 +32,42 @@ def athletes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, f"{source_dir}/athletes.parquet", schemas.ATHLETES)
 
 
-def scan_json_arrays(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
-    """Pretty-printed JSON array files, one row per element, with the source file name.
+def whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Files below ``root`` whose name matches ``pattern``: ``file_name`` and ``content``, each file in one row.
 
-    A truncated file yields one ``_corrupt_record`` row instead of its elements;
-    the column is kept so callers can count such rows.
+    ``file_name`` is the folder and name of the file (``athlete=<id>/<name>``). An empty
+    file gives a row too, so that every file can be accounted for.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    df = (spark.read.schema(with_corrupt).option("multiLine", True)
-          .option("columnNameOfCorruptRecord", "_corrupt_record").json(glob))
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+                  .text(root, wholetext=True))
+    # paths come percent-encoded; a plus sign stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.substring_index(path, "/", -2).alias("file_name"), F.col("value").alias("content"))
 
 
-def scan_json_snapshots(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
-    """One JSON object per file (pretty-printed), with the file name and the capture instant in it."""
-    df = spark.read.schema(schema).option("multiLine", True).json(glob)
-    name = F.col("_metadata.file_name")
-    return df.withColumns({"file_name": name, "captured_at": captured_at(name)})
+def scan_json_arrays(spark: SparkSession, root: str, pattern: str, schema: T.StructType) -> DataFrame:
+    """JSON array files, over as many lines as they like: one row per element.
+
+    Adds ``file_name``, ``records`` (length of the array) and ``damaged`` (the whole
+    content of a file that isn't a complete array). A damaged or empty file gives one
+    row without an element, whose ``position`` is NULL. Fields absent from a file are NULL.
+    """
+    length = F.json_array_length("content")
+    parsed = F.from_json("content", T.ArrayType(schema))
+    rows = whole_files(spark, root, pattern).select(
+        "file_name", length.cast("long").alias("records"), F.when(length.isNull(), F.col("content")).alias("damaged"),
+        F.posexplode_outer(F.when(length > 0, parsed)).alias("position", "_element"))
+    return rows.select("file_name", "records", "damaged", "position", "_element.*")
+
+
+def scan_json_objects(spark: SparkSession, root: str, pattern: str, schema: T.StructType) -> DataFrame:
+    """Files that hold one JSON object each, with the same added columns as ``scan_json_arrays``."""
+    whole = F.json_array_length(F.concat(F.lit("["), "content", F.lit("]"))) == 1
+    rows = whole_files(spark, root, pattern).select(
+        "file_name", F.when(whole, F.lit(1)).cast("long").alias("records"),
+        F.when(~F.coalesce(whole, F.lit(False)), F.col("content")).alias("damaged"),
+        F.when(whole, F.lit(0)).alias("position"), F.when(whole, F.from_json("content", schema)).alias("_element"))
+    return rows.select("file_name", "records", "damaged", "position", "_element.*")
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -135,5 +136,22 @@ class TableStore:
         self.replace(name, df, bucket_by=bucket_by)
         return True
 
+    def add_part(self, name: str, df: DataFrame, part: str) -> DataFrame:
+        """Add rows to a folder that grows; rows added under the same ``part`` before are replaced.
+
+        Repeating a load under its own name therefore changes nothing.
+        """
+        (df.withColumn("_batch", F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("_batch").parquet(f"{self.root}/{name}"))
+        return self.parts(name, df.schema)
+
+    def parts(self, name: str, schema: T.StructType) -> DataFrame:
+        """All rows added so far; none before the first ``add_part``."""
+        folder = f"{self.root}/{name}"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.empty(schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)

@@ -22,13 +22,13 @@ from stridewise.functions.categories import categorize
 from stridewise.functions.numeric import metres_to_km
 from stridewise.functions.time import utc_date
 from stridewise.operators.merge import merge_latest
-from stridewise.plans import silver
+from stridewise.plans import refresh, silver
 from stridewise.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 ACTIVITIES = "stg_activities"
-GEAR_READINGS = "gear_readings_seen"
+GEAR_READINGS = refresh.GEAR_READINGS
 GEAR_HISTORY = "stg_gears"
 CATEGORY_TOTALS = "category_totals"
 
@@ -47,12 +47,14 @@ def _run(stream: DataFrame, fold, checkpoint: str, name: str) -> None:
 
     The micro-batch (bounded by ``maxFilesPerTrigger``) is kept in storage for
     the duration of its fold, since the fold reads it for several writes, and
-    released afterwards.
+    released afterwards. ``fold`` also gets the stream's id and the batch number:
+    numbers start again with every new checkpoint, the id tells them apart.
     """
     def run_fold(batch: DataFrame, epoch: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fold(batch, epoch)
+            fold(batch, stream_id, epoch)
         finally:
             batch.unpersist()
 
@@ -66,7 +68,7 @@ def _category_contributions(rows: DataFrame) -> DataFrame:
                        metres_to_km(F.col("Distance_m")).try_cast("decimal(28,2)").alias("_km"))
 
 
-def _add_totals(totals: DataFrame, plus: DataFrame, minus: DataFrame, epoch: int) -> DataFrame:
+def _add_totals(totals: DataFrame, plus: DataFrame, minus: DataFrame, applied: dict[str, int]) -> DataFrame:
     """Totals after adding the new contributions and retracting the old ones (exact decimals)."""
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return _category_contributions(rows).select(
@@ -82,11 +84,12 @@ def _add_totals(totals: DataFrame, plus: DataFrame, minus: DataFrame, epoch: int
     return summed.where(F.col("Activities") > 0).select(
         "SportCategory", F.col("Activities").cast("long").alias("Activities"),
         F.when(F.col("_km_values") > 0, F.col("_km").cast("decimal(38,2)")).alias("_km"), "_km_values",
-        F.lit(epoch).cast("long").alias("_epoch"))
+        F.create_map(*[F.lit(x) for item in applied.items() for x in item]).cast("map<string,bigint>").alias("_applied"))
 
 
 def _empty_totals(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "SportCategory string, Activities long, _km decimal(38,2), _km_values long, _epoch long")
+    return spark.createDataFrame([], "SportCategory string, Activities long, _km decimal(38,2), _km_values long, "
+                                     "_applied map<string,bigint>")
 
 
 def category_totals(store: TableStore) -> DataFrame:
@@ -103,29 +106,30 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
     capture per id), stamped with the batch time and merged. With
     ``track_category_totals`` the batch's changes are applied to a totals table:
     the new contribution of each touched activity is added and its previous one
-    retracted. The totals are written before the silver table and carry the
-    batch id, so a batch replayed after either write is applied exactly once.
+    retracted. The totals are written before the silver table and carry the last
+    batch of each stream, so a batch replayed after either write is applied exactly once.
     """
 
-    def fold(batch: DataFrame, epoch: int) -> None:
+    def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
         if batch.isEmpty():
             return
         stamp = datetime.now(timezone.utc)
-        incoming = silver.silver_activities(batch, stamp)
+        incoming = silver.activity_batch(silver.latest_records(batch), stamp)
         if not store.exists(ACTIVITIES):
-            store.replace(ACTIVITIES, store.empty(schemas.STG_ACTIVITIES), bucket_by="ActivityID")
-        before = store.read(ACTIVITIES)
-        merged = merge_latest(before, incoming, ["ActivityID"], "CapturedAt")
+            store.replace(ACTIVITIES, store.empty(schemas.STORED_ACTIVITIES), bucket_by="ActivityID")
+        before = refresh.stored_activities(store)
+        merged = merge_latest(before, incoming, ["ActivityID"], refresh.NEWEST)
         if track_category_totals:
             if not store.exists(CATEGORY_TOTALS):
                 store.replace(CATEGORY_TOTALS, _empty_totals(spark))
             totals = store.read(CATEGORY_TOTALS)
-            applied = totals.agg(F.max("_epoch")).first()[0]
-            if applied is None or applied < epoch:
+            known = totals.select("_applied").first()
+            applied = dict(known["_applied"]) if known else {}
+            if applied.get(stream_id, -1) < epoch:
                 touched = incoming.select("ActivityID")
                 old = before.join(touched, "ActivityID", "left_semi")
                 new = merged.join(touched, "ActivityID", "left_semi")
-                store.replace(CATEGORY_TOTALS, _add_totals(totals, new, old, epoch))
+                store.replace(CATEGORY_TOTALS, _add_totals(totals, new, old, applied | {stream_id: epoch}))
         store.replace(ACTIVITIES, merged, bucket_by="ActivityID")
         log.info("batch %d merged into %s", epoch, ACTIVITIES)
 
@@ -137,19 +141,15 @@ def ingest_gear_history(spark: SparkSession, landing_root: str, store: TableStor
                         max_files_per_trigger: int | None = None) -> None:
     """Keep ``stg_gears`` equal to the history of every gear reading landed so far.
 
-    Each batch's readings are kept under a folder named by the batch id (a
-    replayed batch rewrites the same folder); only gears touched by the batch
+    Each batch's readings are kept under the stream's id and the batch number (a
+    replayed batch rewrites its own folder); only gears touched by the batch
     have their history rebuilt (a late reading can split or merge versions and
     move neighbours' validity), and the other gears' versions are carried over.
     """
-    readings_root = f"{store.root}/{GEAR_READINGS}"
-
-    def fold(batch: DataFrame, epoch: int) -> None:
+    def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
         if batch.isEmpty():
             return
-        (batch.withColumn("_batch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(readings_root))
-        readings = spark.read.schema(schemas.RAW_GEAR).parquet(readings_root)
+        readings = store.add_part(GEAR_READINGS, batch, f"{stream_id}-{epoch}")
         touched = batch.select(F.col("id")).distinct()
         rebuilt = silver.gear_history(readings.join(touched, "id", "left_semi"))
         if store.exists(GEAR_HISTORY):
@@ -192,7 +192,7 @@ def track_new_uploads(spark: SparkSession, landing_root: str, store: TableStore,
     from the same state and gives the same result.
     """
 
-    def fold(batch: DataFrame, epoch: int) -> None:
+    def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
         if batch.isEmpty():
             return
         incoming = first_landing_rows(batch)

@@ -62,6 +62,50 @@ def test_refresh_twice_gives_identical_tables(spark, store, raw, raw_gears):
     assert counts["fct_gears"][2] == 2
 
 
+def test_two_refreshes_equal_one_over_all_rows(spark, raw, raw_gears):
+    """The second run gets only what landed since the first, in a session that knows nothing of it."""
+    def tables(store):
+        return {n: _rows(store.read(n).drop("LastUpdated")) for n in refresh.TABLE_ORDER}
+
+    def landed(rows, since, until):
+        return rows.where((F.col("landed_at") >= F.lit(since).cast("timestamp")) & (F.col("landed_at") < F.lit(until).cast("timestamp")))
+
+    root, cut = tempfile.mkdtemp(prefix="stridewise-root-"), "2026-02-05 00:00:00"
+    for run, (since, until, as_of) in enumerate([("2026-01-01", cut, "2026-01-31T12:00:00Z"), (cut, "2027-01-01", AS_OF)]):
+        store = TableStore(spark, root, f"run_{run}_{uuid.uuid4().hex[:6]}")
+        refresh.refresh_star(store, landed(raw, since, until), landed(raw_gears, since, until), as_of)
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="stridewise-root-"), f"t_{uuid.uuid4().hex[:10]}")
+    refresh.refresh_star(whole, raw, raw_gears, AS_OF)
+    assert tables(store) == tables(whole)
+    log = _rows(refresh.refresh_log(store))
+    assert [r.Inserted for r in refresh.refresh_log(store).where("TableName = 'stg_activities'").orderBy("AsOf").collect()] == [3, 3]
+    refresh.refresh_star(store, landed(raw, since, until), landed(raw_gears, since, until), as_of)
+    assert tables(store) == tables(whole) and _rows(refresh.refresh_log(store)) == log
+
+
+def test_a_new_checkpoint_loses_nothing(spark, store, raw, raw_gears):
+    older, newer = (tempfile.mkdtemp(prefix="stridewise-landing-") for _ in range(2))
+    is_old = F.col("file_name").contains("20260201")
+    gear_cut = F.col("landed_at") < F.lit("2026-02-05").cast("timestamp")
+    for landing, dumps, readings in ((older, is_old, gear_cut), (newer, ~is_old, ~gear_cut)):
+        sinks.land_history(raw.where(dumps), f"{landing}/a")
+        sinks.land_snapshots(raw_gears.where(readings), f"{landing}/g")
+        checkpoint = tempfile.mkdtemp(prefix="stridewise-ck-")
+        ingest.ingest_activities(spark, f"{landing}/a", store, f"{checkpoint}/a", track_category_totals=True)
+        ingest.ingest_gear_history(spark, f"{landing}/g", store, f"{checkpoint}/g")
+    assert _rows(store.read(ingest.GEAR_HISTORY)) == _rows(silver.gear_history(raw_gears))
+    assert sum(r.Activities for r in ingest.category_totals(store).collect()) == 6
+
+
+def test_equal_captures_are_settled_by_landing_time(spark, raw):
+    """The record that landed later stays, also when it is loaded first."""
+    at = [raw.where("id = 4").withColumns({"landed_at": F.lit(t).cast("timestamp"), "distance": F.lit(d)})
+          for t, d in (("2026-02-11", 2.0), ("2026-02-10", 1.0))]
+    later, sooner = (silver.activity_batch(silver.latest_records(rows), AS_OF) for rows in at)
+    merged = merge_latest(later, sooner, ["ActivityID"], refresh.NEWEST)
+    assert [r.Distance_m for r in merged.collect()] == [2.0]
+
+
 def test_history_intervals_do_not_overlap(spark, sf001):
     from stridewise.sources import landed
 
@@ -85,7 +129,7 @@ def test_incremental_equals_batch_in_any_order(spark, store, raw, raw_gears):
     # a rerun with nothing new changes nothing
     ingest.ingest_activities(spark, f"{landing}/a", store, f"{checkpoint}/a", track_category_totals=True)
     batch = silver.silver_activities(raw, AS_OF).drop("LastUpdated")
-    assert _rows(store.read(ingest.ACTIVITIES).drop("LastUpdated")) == _rows(batch)
+    assert _rows(refresh.published_activities(store).drop("LastUpdated")) == _rows(batch)
     totals = {r.SportCategory: (r.Activities, r.TotalKm) for r in ingest.category_totals(store).collect()}
     assert totals["Running"] == (2, 30.5) and totals["Cycling"] == (2, 31.01) and totals["Others"] == (1, 0.0)
 
@@ -205,7 +249,7 @@ def test_tables_outlive_the_catalog(spark, raw):
     ingest.ingest_activities(spark, landing, one, checkpoint)
     sinks.land_history(newer, landing)
     ingest.ingest_activities(spark, landing, TableStore(spark, root, "third_session"), checkpoint)
-    stored = TableStore(spark, root, "fourth_session").read(ingest.ACTIVITIES).drop("LastUpdated")
+    stored = refresh.published_activities(TableStore(spark, root, "fourth_session")).drop("LastUpdated")
     assert _rows(stored) == _rows(silver.silver_activities(raw, AS_OF).drop("LastUpdated"))
 
 
