@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridewise.plans import activity_history as histories
 from stridewise.plans import gear_reports, gold, quality, reports, silver
 from stridewise.plans.star import Star
 from stridewise.schemas import DEFAULT_AGGREGATION
@@ -34,37 +35,50 @@ def star(spark: SparkSession, source_dir: str) -> Star:
 # --- measure reports -------------------------------------------------------
 
 def flagship_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.flagship_category_month(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "SportCategory", "Distance_km", "MovingTime_min")
+    return reports.flagship_category_month(facts)
 
 
 def measures_by_sport_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.measures_by_sport_category(s.fct_activities, s.dim_gears)
+    facts = s.facts("SportCategory", "Distance_km", "MovingTime_min", "ElevationGain_m", "VAM_mh", "AvgHeartRate",
+                    "MaxHeartRate", "AvgPower")
+    return reports.measures_by_sport_category(facts, s.dim_gears)
 
 
 def measure_display_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.measure_display_text(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("SportCategory", "Distance_km", "MovingTime_min", "ElevationGain_m")
+    return reports.measure_display_text(facts)
 
 
 def sport_breakdown_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sport_breakdown_rollup(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("SportType", "SportCategory", "Distance_km", "MovingTime_min",
+                                          "ElevationGain_m")
+    return reports.sport_breakdown_rollup(facts)
 
 
 def period_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.period_trend(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "Distance_km", "MovingTime_min", "ElevationGain_m")
+    return reports.period_trend(facts)
 
 
 def measures_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.measures_by_snapshot(s.fct_activities, s.dim_snapshot)
+    facts = s.facts("SnapshotID", "SnapshotType", "SnapshotMonthKey", "Distance_km", "MovingTime_min")
+    return reports.measures_by_snapshot(facts, s.dim_snapshot)
 
 
 def weekend_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.weekend_measures(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "SportCategory", "Distance_km", "MovingTime_min",
+                                          "ElevationGain_m")
+    return reports.weekend_measures(facts)
 
 
 def default_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.default_aggregate(star(spark, source_dir).fct_activities,
+    facts = star(spark, source_dir).facts("ActivityID", "SnapshotMonthKey", "SportCategory", "Distance_km",
+                                          "MovingTime_min", "ElevationGain_m", "VAM_mh", "AvgHeartRate",
+                                          "MaxHeartRate", "AvgPower")
+    return reports.default_aggregate(facts,
                                      DEFAULT_AGGREGATION["fct_activities"], ["SportCategory"])
 
 
@@ -79,78 +93,96 @@ def gears_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drill_across_month(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.drill_across_month(s.fct_activities, s.fct_gears)
+    return reports.drill_across_month(s.facts("ActivityDate", "Distance_km"), s.fct_gears)
 
 
 def activities_for_term(spark: SparkSession, source_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    return reports.activities_for_term(star(spark, source_dir).fct_activities, term)
+    facts = star(spark, source_dir).facts("ActivityID", "ActivityDate", "ActivityName", "SportType", "SportCategory",
+                                          "Distance_km", "AthleteID")
+    return reports.activities_for_term(facts, term)
 
 
 def real_rides(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.real_rides(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("SportType", "SportCategory", "Distance_km", "MovingTime_min",
+                                          "ElevationGain_m", "AthleteID")
+    return reports.real_rides(facts)
 
 
 def latest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.latest_activities(star(spark, source_dir).stg_activities)
+    activities = star(spark, source_dir).activities("ActivityID", "AthleteID", "StartDateTime", "ActivityName",
+                                                    "SportType", "Distance_m")
+    return reports.latest_activities(activities)
 
 
 def top_activities_by_metric(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_activities_by_metric(star(spark, source_dir).fct_activities, "Distance_km", 10)
+    facts = star(spark, source_dir).facts("ActivityID", "ActivityDate", "SportCategory", "Distance_km", "AthleteID")
+    return reports.top_activities_by_metric(facts, "Distance_km", 10)
 
 
 def unmapped_sport_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.unmapped_sport_types(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("SportType", "SportCategory", "Distance_km", "MovingTime_min")
+    return reports.unmapped_sport_types(facts)
 
 
 def commute_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.commute_share_by_month(star(spark, source_dir).fct_activities)
+    return reports.commute_share_by_month(star(spark, source_dir).facts("ActivityDate", "IsCommute", "Distance_km"))
 
 
 def heart_rate_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.heart_rate_by_category_month(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "SportCategory", "AvgHeartRate", "MaxHeartRate")
+    return reports.heart_rate_by_category_month(facts)
 
 
 def power_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.power_by_month(star(spark, source_dir).fct_activities)
+    return reports.power_by_month(star(spark, source_dir).facts("ActivityDate", "SportCategory", "AvgPower"))
 
 
 def current_snapshot_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.current_snapshot_activities(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("SnapshotID", "ActivityID", "SnapshotType", "SnapshotMonthKey",
+                                          "ActivityDate", "SportCategory", "Distance_km", "AthleteID")
+    return reports.current_snapshot_activities(facts)
 
 
 def athlete_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.athlete_monthly_summary(s.fct_activities, s.athletes)
+    facts = s.facts("ActivityDate", "Distance_km", "MovingTime_min", "ElevationGain_m", "VAM_mh", "AthleteID")
+    return reports.athlete_monthly_summary(facts, s.athletes)
 
 
 def athlete_weekly_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.athlete_weekly_load(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "Distance_km", "MovingTime_min", "AthleteID")
+    return reports.athlete_weekly_load(facts)
 
 
 def athlete_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.athlete_year_totals(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "Distance_km", "ElevationGain_m", "AthleteID")
+    return reports.athlete_year_totals(facts)
 
 
 def running_pace_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.running_pace_trend(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityDate", "SportCategory", "Distance_km", "MovingTime_min",
+                                          "AthleteID")
+    return reports.running_pace_trend(facts)
 
 
 def active_athletes_by_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.active_athletes_by_month_approx(star(spark, source_dir).fct_activities)
+    facts = star(spark, source_dir).facts("ActivityID", "ActivityDate", "AthleteID")
+    return reports.active_athletes_by_month_approx(facts)
 
 
 def distance_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.distance_quantiles_by_category(star(spark, source_dir).fct_activities)
+    return reports.distance_quantiles_by_category(star(spark, source_dir).facts("SportCategory", "Distance_km"))
 
 
 def gear_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.gear_usage(s.fct_activities, s.dim_gears)
+    return reports.gear_usage(s.facts("Distance_km", "MovingTime_min", "ElevationGain_m", "GearID"), s.dim_gears)
 
 
 def running_shoe_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return reports.running_shoe_usage(s.fct_activities, s.dim_gears)
+    facts = s.facts("SportCategory", "Distance_km", "MovingTime_min", "ElevationGain_m", "GearID")
+    return reports.running_shoe_usage(facts, s.dim_gears)
 
 
 def gold_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +193,7 @@ def gold_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     executors from those bounds.
     """
     s = star(spark, source_dir)
-    bounds = gold.calendar_bounds_covering((s.fct_activities, "ActivityDate"), (s.fct_gears, "IngestedDate"))
+    bounds = gold.calendar_bounds_covering((s.facts("ActivityDate"), "ActivityDate"), (s.fct_gears, "IngestedDate"))
     return gold.dim_calendar_between(bounds, s.as_of)
 
 
@@ -199,17 +231,17 @@ def gear_reading_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gear_odometer_vs_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return gear_reports.gear_odometer_vs_activities(s.dim_gears, s.fct_gears, s.fct_activities)
+    return gear_reports.gear_odometer_vs_activities(s.dim_gears, s.fct_gears, s.facts("Distance_km", "GearID"))
 
 
 def athlete_gear_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return gear_reports.athlete_gear_summary(s.raw_gears, s.fct_gears, s.fct_activities)
+    return gear_reports.athlete_gear_summary(s.raw_gears, s.fct_gears, s.facts("Distance_km", "GearID", "AthleteID"))
 
 
 def orphan_gear_references(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return quality.orphan_gear_references(s.stg_activities, s.dim_gears)
+    return quality.orphan_gear_references(s.activities("AthleteID", "Distance_m", "GearID"), s.dim_gears)
 
 
 def gear_key_universe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,3 +270,18 @@ def deleted_upstream_activities(spark: SparkSession, source_dir: str) -> DataFra
 def stale_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
     return quality.stale_accounts(s.athletes, s.raw_activities, run_as_of(spark), 30)
+
+
+# --- activities over time --------------------------------------------------
+
+def activity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.activity_history(star(spark, source_dir).raw_activities)
+
+
+def restated_category_totals(spark: SparkSession, source_dir: str, at: str = STATE_INSTANT) -> DataFrame:
+    return histories.restated_category_totals(activity_history(spark, source_dir), at)
+
+
+def overlapping_recordings(spark: SparkSession, source_dir: str) -> DataFrame:
+    activities = star(spark, source_dir).activities("ActivityID", "AthleteID", "StartDateTime", "ElapsedTime_s")
+    return histories.overlapping_recordings(activities)

@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _tie_breakers(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
-    """Order on every remaining column so that ties resolve the same way on every run."""
-    named = {str(c) for c in order}
-    rest = [c for c in df.columns if c not in keys and c not in named]
-    return list(order) + [F.col(c).asc_nulls_last() for c in rest]
+def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ordered: Sequence[str] = ()) -> DataFrame:
+    """One row per ``keys``: the first by ``order``.
 
-
-def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order``, ties broken on all other columns."""
-    w = Window.partitionBy(*keys).orderBy(*_tie_breakers(df, keys, order))
+    Ties are broken on all other columns, so that they resolve the same way on every
+    run; ``ordered`` names those that ``order`` has covered. Every column of ``df`` is read
+    and shuffled: pass only the ones that are wanted.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c not in ordered]
+    w = Window.partitionBy(*keys).orderBy(*order, *rest)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 

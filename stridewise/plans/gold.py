@@ -25,6 +25,15 @@ DEFAULT_CALENDAR_START = date(2023, 1, 1)
 DEFAULT_CALENDAR_END = date(2026, 12, 31)
 
 
+# The silver columns behind each fact column that isn't copied under its own name.
+FACT_SOURCES = {
+    "SnapshotID": ["StartDateTime"], "SnapshotActivityKey": ["ActivityID", "StartDateTime"],
+    "SnapshotType": ["StartDateTime"], "SnapshotMonthKey": ["StartDateTime"], "ActivityDate": ["StartDateTime"],
+    "SportCategory": ["SportType"], "Distance_km": ["Distance_m"], "MovingTime_min": ["MovingTime_s"],
+    "VAM_mh": ["ElevationGain_m", "MovingTime_s"],
+}
+
+
 def snapshot_id(month_key_col, type_col):
     """``202602-Current``; NULL when either part is NULL."""
     return F.concat(month_key_col.cast("string"), F.lit("-"), type_col)
@@ -129,15 +138,17 @@ def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("Date"))
 
 
+def calendar_columns(day: Column, as_of: str | datetime | None = None) -> list[Column]:
+    """The calendar dimension's attributes of a date, all but the date itself."""
+    attrs = {**cal.month_attributes(day), **cal.quarter_attributes(day), **cal.iso_week_attributes(day),
+             **cal.day_attributes(day), "IsCurrentMonth": cal.is_current_month(day, F.lit(run_date(as_of)))}
+    return [attrs[f.name].alias(f.name) for f in schemas.DIM_CALENDAR.fields[1:]]
+
+
 def dim_calendar(spark: SparkSession, start: date = DEFAULT_CALENDAR_START,
                  end: date = DEFAULT_CALENDAR_END, as_of: str | datetime | None = None) -> DataFrame:
     """Calendar dimension between two dates with month, quarter, ISO week and day attributes."""
-    d = F.col("Date")
-    attrs = {**cal.month_attributes(d), **cal.quarter_attributes(d), **cal.iso_week_attributes(d),
-             **cal.day_attributes(d),
-             "IsCurrentMonth": cal.is_current_month(d, F.lit(run_date(as_of)))}
-    return date_spine(spark, start, end).select(
-        d, *[attrs[f.name].alias(f.name) for f in schemas.DIM_CALENDAR.fields[1:]])
+    return date_spine(spark, start, end).select("Date", *calendar_columns(F.col("Date"), as_of))
 
 
 def calendar_bounds_covering(*date_frames: tuple[DataFrame, str]) -> DataFrame:
@@ -158,10 +169,6 @@ def dim_calendar_between(bounds: DataFrame, as_of: str | datetime | None = None)
     The days are generated on the executors from the bounds row; nothing passes
     through the driver. No rows when the bounds are NULL (no dated facts).
     """
-    d = F.col("Date")
-    attrs = {**cal.month_attributes(d), **cal.quarter_attributes(d), **cal.iso_week_attributes(d),
-             **cal.day_attributes(d),
-             "IsCurrentMonth": cal.is_current_month(d, F.lit(run_date(as_of)))}
     days = bounds.where(F.col("start").isNotNull()).select(
         F.explode(F.sequence(F.col("start"), F.col("end"), F.expr("INTERVAL 1 DAY"))).alias("Date"))
-    return days.select(d, *[attrs[f.name].alias(f.name) for f in schemas.DIM_CALENDAR.fields[1:]])
+    return days.select("Date", *calendar_columns(F.col("Date"), as_of))

@@ -18,7 +18,7 @@ from stridewise.functions.time import date_key, month_key
 from stridewise.operators.measures import MEASURES, combine_measures, measure_query, partial_measures
 from stridewise.operators.ranking import top_k_per_group
 from stridewise.operators.star import drill_across, slice_by_dimension
-from stridewise.plans.gold import CURRENT, calendar_bounds_covering, dim_calendar_between
+from stridewise.plans.gold import CURRENT, calendar_bounds_covering, calendar_columns, dim_calendar_between
 
 ALL_MEASURES = ["Activities", "TotalKm", "TotalElevation", "TotalMin", "AvgKm", "AvgElevation", "AvgMin",
                 "AvgHeartRate", "AvgPower", "AvgMaxHeartRate", "AvgVAM", "PaceMinKm", "SpeedKmh"]
@@ -95,14 +95,11 @@ def period_axes() -> Column:
 def period_trend(fact: DataFrame) -> DataFrame:
     """Measures on each selectable time axis.
 
-    Facts are summed per day first; the per-day rows meet the calendar
-    of the years they cover and fan out to the five axes. Undated facts form a
-    NULL period per axis.
+    Facts are summed per day first; the per-day rows get their calendar attributes
+    and fan out to the five axes. Undated facts form a NULL period per axis.
     """
-    daily = partial_measures(fact, ["ActivityDate"])
-    calendar = covering_calendar(daily)
-    joined = daily.join(calendar, daily["ActivityDate"] == calendar["Date"], "left")
-    fanned = joined.select(F.explode(period_axes()).alias("a"), "Activities", "TotalKm", "TotalMin", "TotalElevation")
+    daily = partial_measures(fact, ["ActivityDate"]).withColumnRenamed("ActivityDate", "Date")
+    fanned = daily.select("*", *calendar_columns(F.col("Date"))).select(F.explode(period_axes()).alias("a"), "Activities", "TotalKm", "TotalMin", "TotalElevation")
     fanned = fanned.select(F.col("a.o").alias("_o"), F.col("a.g").alias("Grain"),
                            F.col("a.k").cast("int").alias("PeriodKey"), F.col("a.l").alias("PeriodLabel"),
                            "Activities", "TotalKm", "TotalMin", "TotalElevation")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,15 @@ from stridewise.operators.merge import audit_stamp
 from stridewise.plans.params import instant
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.STG_ACTIVITIES.fields]
+# The raw field behind each silver column.
+ACTIVITY_SOURCES = {
+    "ActivityID": "id", "AthleteID": "athlete_id", "GarminID": "external_id", "StartDateTime": "start_date_local",
+    "Timezone": "timezone", "ActivityName": "name", "SportType": "sport_type", "Distance_m": "distance",
+    "MovingTime_s": "moving_time", "ElapsedTime_s": "elapsed_time", "ElevationGain_m": "total_elevation_gain",
+    "AvgSpeed_ms": "average_speed", "AvgHeartRate": "average_heartrate", "MaxHeartRate": "max_heartrate",
+    "AvgPower": "average_watts", "IsCommute": "commute", "GearID": "gear_id", "Device": "device_name",
+    "WorkoutType": "workout_type", "CapturedAt": "file_name",
+}
 GEAR_HISTORY_COLUMNS = [f.name for f in schemas.STG_GEARS.fields]
 
 
@@ -57,7 +67,8 @@ def latest_records(raw: DataFrame, arrival: str = "landed_at") -> DataFrame:
     and typing then run only on the surviving rows, after the shuffle.
     """
     keyed = raw.where(F.col("id").isNotNull()).withColumn("_stamp", capture_stamp(F.col("file_name")))
-    latest = dedup_latest(keyed, ["id"], [F.col("_stamp").desc_nulls_last(), F.col(arrival).desc_nulls_last()])
+    latest = dedup_latest(keyed, ["id"], [F.col("_stamp").desc_nulls_last(), F.col(arrival).desc_nulls_last()],
+                          ordered=["_stamp", arrival])
     return latest.drop("_stamp")
 
 
@@ -75,6 +86,20 @@ def activity_batch(latest: DataFrame, as_of: str | datetime | None = None) -> Da
     return typed.select(*ACTIVITY_COLUMNS, "LandedAt")
 
 
+def narrow_activities(raw: DataFrame, columns: Collection[str], as_of: str | datetime | None = None) -> DataFrame:
+    """Silver rows in which only ``columns`` are filled, the others being NULL.
+
+    A report that needs a few columns reads and shuffles only those. Where one capture
+    holds an activity twice with different values, it is one of these records, chosen by
+    the columns read.
+    """
+    sources = {ACTIVITY_SOURCES[c] for c in columns} | {"id", "file_name", "landed_at"}
+    latest = latest_records(raw.select(*[c for c in raw.columns if c in sources]))
+    filled = latest.select(*[F.col(f.name) if f.name in sources else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schemas.RAW_ACTIVITY.fields])
+    return activity_batch(filled, as_of).select(*ACTIVITY_COLUMNS)
+
+
 def rejected_activities(raw: DataFrame) -> DataFrame:
     """Raw rows that cannot enter silver: those without an activity id."""
     return raw.where(F.col("id").isNull())

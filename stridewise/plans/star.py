@@ -41,6 +41,18 @@ class Star:
     def stg_activities(self) -> DataFrame:
         return silver.silver_activities(self.raw_activities, self.as_of)
 
+    # The alias makes a filter on any other column an error; Spark would find it below the selection, where it is NULL.
+
+    def activities(self, *columns: str) -> DataFrame:
+        """These columns of the silver activities; nothing else is read."""
+        return silver.narrow_activities(self.raw_activities, columns, self.as_of).select(*columns).alias("activities")
+
+    def facts(self, *columns: str) -> DataFrame:
+        """These columns of the activity fact; nothing else is read."""
+        sources = {source for c in columns for source in gold.FACT_SOURCES.get(c, [c])}
+        return gold.fct_activities(silver.narrow_activities(self.raw_activities, sources, self.as_of),
+                                   self.as_of).select(*columns).alias("facts")
+
     @cached_property
     def stg_gears(self) -> DataFrame:
         return silver.gear_history(self.raw_gears)
@@ -59,7 +71,7 @@ class Star:
 
     @cached_property
     def dim_snapshot(self) -> DataFrame:
-        return gold.dim_snapshot(self.fct_activities, self.fct_gears)
+        return gold.dim_snapshot(self.facts("SnapshotMonthKey", "SnapshotType"), self.fct_gears)
 
     def dim_calendar(self, start=gold.DEFAULT_CALENDAR_START, end=gold.DEFAULT_CALENDAR_END) -> DataFrame:
         return gold.dim_calendar(self.spark, start, end, self.as_of)

@@ -35,8 +35,8 @@ def athletes(spark: SparkSession, source_dir: str) -> DataFrame:
 def whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Files below ``root`` whose name matches ``pattern``: ``file_name`` and ``content``, each file in one row.
 
-    ``file_name`` is the folder and name of the file (``athlete=<id>/<name>``). An empty
-    file gives a row too, so that every file can be accounted for.
+    ``file_name`` is the folder and name of the file (``athlete=<id>/<name>``). Spark passes
+    over files of zero bytes, so these give no row.
     """
     files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
                   .text(root, wholetext=True))

@@ -1,10 +1,11 @@
 """Each report job equals its DuckDB statement over the same landed tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from compare import diff, duck
 from stridewise import jobs, pipelines
-from stridewise.plans import gear_reports_sql, quality_sql, reports, reports_sql, silver_sql
+from stridewise.plans import activity_history_sql, gear_reports_sql, quality_sql, reports, reports_sql, silver_sql
 from stridewise.plans.star import Star
 
 REPORTS = {
@@ -50,6 +51,9 @@ REPORTS = {
     "dump_diff": quality_sql.DUMP_DIFF,
     "deleted_upstream_activities": quality_sql.DELETED_UPSTREAM_ACTIVITIES,
     "stale_accounts": quality_sql.STALE_ACCOUNTS,
+    "activity_history": activity_history_sql.ACTIVITY_HISTORY,
+    "restated_category_totals": activity_history_sql.RESTATED_CATEGORY_TOTALS,
+    "overlapping_recordings": activity_history_sql.OVERLAPPING_RECORDINGS,
 }
 
 
@@ -60,7 +64,8 @@ def test_report_matches_statement(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["flagship_category_month", "dump_diff", "gear_retirement_report",
-                                  "measures_by_sport_category", "late_landing_report", "athlete_weekly_load"])
+                                  "measures_by_sport_category", "late_landing_report", "athlete_weekly_load",
+                                  "activity_history", "overlapping_recordings"])
 def test_odd_rows(spark, odd_dir, name):
     problems = diff(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, REPORTS[name]))
     assert not problems, problems
@@ -108,3 +113,19 @@ def test_endurance_rounds_half_up_and_skips_quarters_without_activities(spark):
     found = reports.endurance_insight(fact.withColumn("ActivityDate", fact["ActivityDate"].cast("date")))
     assert sorted(tuple(r) for r in found.collect()) == [
         (1, "Running", 11, 20261, 2, 145.0, None, None), (1, "Running", 11, 20263, 1, 130.0, 20261, 145.0)]
+
+
+def test_reports_read_only_the_columns_they_need(spark, sf001):
+    def columns_read(name):
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan()
+        leaves = plan.collectLeaves()
+        return max(leaves.apply(k).output().size() for k in range(leaves.size()))
+
+    assert columns_read("flagship_category_month") == 7
+    assert columns_read("latest_activities") == 8
+    assert columns_read("overlapping_recordings") == 5
+
+
+def test_a_report_cannot_use_a_column_it_did_not_ask_for(spark, sf001):
+    with pytest.raises(AnalysisException):
+        Star(spark, sf001).facts("Distance_km").where("SportCategory = 'Running'").collect()
