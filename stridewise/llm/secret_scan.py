@@ -12,6 +12,7 @@ searched one by one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +38,9 @@ ALLOWED = re.compile(
     r"|(?-i:[A-Z]?[a-z]{2,}([A-Z][a-z]{2,}|By|Of|To|Is|In|On|Id|At|As|Or)+[0-9]{0,4})"  # camel-case names
     r"|[0-9+/_=-]+",                                   # numbers, rules, separators
     re.IGNORECASE)
-ADDRESS_BEFORE = re.compile(r"(://|www\.|@)\S*\Z")
-USER_INFO_AFTER = re.compile(r"[^\s/?#@]*@")
+LONG_RUN = re.compile(rf"\S{{{WINDOW},}}")
+ADDRESS_MARK = re.compile(r"://|www\.|@")
+QUERY_START = re.compile(r"[?#]")
 PATH_PART = re.compile(r"[^/=]{20,}=*")
 QUERY_VALUE = re.compile(r"(?:(?<==)|\A)[^=]{20,}=*")
 PLAIN_PART = re.compile(r"([A-Z]?[a-z]+|[0-9]+)([-_+]([A-Z]?[a-z]+|[0-9]+))*=*")
@@ -83,17 +85,26 @@ def highest_entropy(string: str, window: int = WINDOW) -> float:
     return N_LOG_N[width] / width - lowest / width if width == window else np.log2(width) - lowest / width
 
 
-def searched_parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+class Address:
+    """Where the parts of an address lie in a run of text without white space."""
+
+    def __init__(self, text: str, mark: re.Match, end: int) -> None:
+        self.scheme, self.start = mark[0] == "://", mark.end()
+        self.query = next((m.start() for m in QUERY_START.finditer(text, self.start, end)), end)
+        self.path = text.find("/", self.start, end)
+        self.path = end if self.path < 0 else self.path
+        self.user_end = text.rfind("@", self.start, min(self.query, self.path)) if self.scheme else -1
+
+
+def searched_parts(text: str, address: Address | None, start: int, end: int) -> list[tuple[int, int]]:
     """The parts of a long string that may be keys: all of it, or inside an address all but host and plain words."""
-    found = ADDRESS_BEFORE.search(text[max(0, start - 200):start + 2])
-    if not found:
+    if address is None or address.start > start + 2:
         return [] if text[end:end + 1] == "@" else [(start, end)]
-    before = found[0][len(found[1]):]
-    if "?" in before or "#" in before:
+    if address.query < start + 2:
         parts = QUERY_VALUE.finditer(text[start:end])
     else:
         host_end = start
-        if "/" not in before and not (found[1] == "://" and USER_INFO_AFTER.match(text, end, end + 200)):
+        if address.path >= start + 2 and address.user_end < end:
             host_end = text.find("/", start + 2 * text.startswith("//", start), end)
             if host_end < 0:
                 return []
@@ -101,6 +112,18 @@ def searched_parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return [(start + m.start(), start + m.end()) for m in parts if not PLAIN_PART.fullmatch(m[0])]
 
 
+def joined_spans(spans: list[tuple]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together."""
+    starts, ends = [], []
+    for start, end, *_ in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start, then kind; ends are exclusive.
 
@@ -116,17 +139,18 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     if max(map(len, text.split()), default=0) >= WINDOW:
         spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-        taken = sorted(spans)
-        for m in CANDIDATE.finditer(text):
-            start, end = m.span()
-            while taken and taken[0][1] <= start:
-                taken.pop(0)
-            for a, b in searched_parts(text, start, end):
-                part = text[a:b]
-                kind = character_class(part)
-                if (kind and not any(x < b and y > a for x, y, _ in taken[:8]) and not ALLOWED.fullmatch(part)
-                        and highest_entropy(part) >= LIMITS[kind]):
-                    spans.append((a, b, "entropy"))
+        starts, ends = joined_spans(spans)
+        for run in LONG_RUN.finditer(text):
+            mark = ADDRESS_MARK.search(text, *run.span())
+            address = Address(text, mark, run.end()) if mark else None
+            for m in CANDIDATE.finditer(text, *run.span()):
+                for a, b in searched_parts(text, address, *m.span()):
+                    before_end = bisect_left(starts, b)
+                    part = text[a:b]
+                    kind = character_class(part)
+                    if (kind and not (before_end and ends[before_end - 1] > a) and not ALLOWED.fullmatch(part)
+                            and highest_entropy(part) >= LIMITS[kind]):
+                        spans.append((a, b, "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
