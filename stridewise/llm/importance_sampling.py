@@ -18,6 +18,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ WORD = re.compile(rb"[^ ]+")
 
 
 class Piece:
-    """The features of some texts: bytes ``starts`` to ``ends`` of ``data``, and the text each belongs to."""
+    """The features of some texts: their ``names``, where they stand in ``data``, and the text each belongs to."""
 
     def __init__(self, parts: list[tuple[int, bytes, int]]) -> None:
         """``parts`` has (text number, plain bytes, how many leading words an earlier piece has counted)."""
@@ -57,13 +58,17 @@ class Piece:
         counted = np.array([n for _, _, n in parts], np.int64)[part_of]
         text = np.array([n for n, _, _ in parts], np.int64)[part_of]
         self.words = text[place >= counted]
-        found = []
+        names = self.data.split()
+        found, self.names = [], []
         for run in range(1, LONGEST_RUN + 1):
             first = np.arange(max(len(starts) - run + 1, 0))
             last = first + run - 1
-            first = first[(part_of[first] == part_of[last]) & (place[first] + run > counted[first])]
-            found.append((word_starts[first], word_ends[first + run - 1], text[first]))
-        self.starts, self.ends, self.texts = (np.concatenate(columns) for columns in zip(*found))
+            taken = (part_of[first] == part_of[last]) & (place[first] + run > counted[first])
+            runs = names if run == 1 else map(b" ".join, zip(*(names[k:] for k in range(run))))
+            self.names += compress(runs, taken.tolist())
+            first, last = first[taken], last[taken]
+            found.append((word_starts[first], word_ends[last] - word_starts[first], text[first]))
+        self.starts, self.lengths, self.texts = (np.concatenate(columns) for columns in zip(*found))
 
 
 def pieces(texts: Iterable[str | None]) -> Iterator[Piece]:
@@ -111,11 +116,9 @@ def intern(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
     Returns the slot of each occurrence and, for each slot, the bucket of its feature.
     """
-    starts, length = piece.starts, piece.ends - piece.starts
-    digest, data = xxhash.xxh64_intdigest, piece.data
-    keys = np.fromiter(map(digest, map(data.__getitem__, map(slice, starts.tolist(), piece.ends.tolist()))),
-                       np.uint64, len(starts))
-    padded = data + bytes(8)
+    starts, length = piece.starts, piece.lengths
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, piece.names), np.uint64, len(starts))
+    padded = piece.data + bytes(8)
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     size = 1 << max(4, (2 * len(starts)).bit_length())
     holder = np.full(size, -1, np.int64)  # the occurrence that took the slot
@@ -132,8 +135,8 @@ def intern(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         waiting, at = waiting[~same], (at[~same] + 1) & (size - 1)
     buckets = np.zeros(size, np.int64)
     taken = np.flatnonzero(holder >= 0)
-    first = holder[taken]
-    buckets[taken] = [zlib.crc32(data[a:b]) % BUCKETS for a, b in zip(starts[first].tolist(), piece.ends[first].tolist())]
+    distinct = map(piece.names.__getitem__, holder[taken].tolist())
+    buckets[taken] = np.fromiter(map(zlib.crc32, distinct), np.int64, len(taken)) % BUCKETS
     return slots, buckets
 
 

@@ -62,7 +62,8 @@ def test_cut_texts_lose_no_feature(monkeypatch, size):
     found, words = Counter(), np.zeros(len(texts), int)
     for piece in sampling.pieces(texts):
         slots, _ = sampling.intern(piece)
-        names = [piece.data[a:b] for a, b in zip(piece.starts, piece.ends)]
+        names = [piece.data[a:a + n] for a, n in zip(piece.starts, piece.lengths)]
+        assert names == piece.names
         assert len(set(zip(slots.tolist(), names))) == len(set(names)) == len(set(slots.tolist()))
         found.update(zip(piece.texts.tolist(), names))
         words += np.bincount(piece.words, minlength=len(texts))
