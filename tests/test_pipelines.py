@@ -154,6 +154,16 @@ def test_paged_source_fails_whole_account(spark):
     assert by == {(1, "ok"): 6, (3, "ok"): 6, (2, "failed"): 1}
 
 
+def test_paged_source_keeps_large_ids(spark):
+    # made-up service: large ids beside a NULL one, on 400 pages
+    def fetch(account, page, per_page):
+        return [{"id": 2**60 + page}, {"id": None}] if page <= 400 else []
+
+    payload = T.StructType([T.StructField("id", T.LongType())])
+    out = service.paged_source(spark.createDataFrame([(1,)], "athlete_id long"), "athlete_id", fetch, payload, pause=0.0)
+    assert {r.id for r in out.collect()} == {None, *(2**60 + page for page in range(1, 401))}
+
+
 def test_keyed_lookup_skips_failed_keys(spark):
     # made-up service: key "b" is unknown
     def fetch(key):
