@@ -225,6 +225,11 @@ def gear_retirement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return gear_reports.gear_retirement_report(s.dim_gears, s.stg_gears, s.raw_gears)
 
 
+def gear_life_by_terrain(spark: SparkSession, source_dir: str) -> DataFrame:
+    facts = star(spark, source_dir).facts("GearID", "SportType", "Distance_km", "VAM_mh")
+    return gear_reports.gear_life_by_terrain(gear_retirement_report(spark, source_dir), facts)
+
+
 def gear_reading_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return gear_reports.gear_reading_anomalies(star(spark, source_dir).raw_gears)
 

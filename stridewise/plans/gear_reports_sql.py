@@ -99,3 +99,24 @@ SELECT o.AthleteID, o.GearID, o.GearName, o.Brand, o.IsRetired, cur.CurrentKm, c
        coalesce(use.km, 0)::DOUBLE AS ActivityKm
 FROM owner o LEFT JOIN cur ON o.GearID = cur.GearID
 LEFT JOIN use ON use.AthleteID = o.AthleteID AND use.GearID = o.GearID"""
+
+GEAR_LIFE_BY_TERRAIN = f"""WITH {FACT_CTES}, retired AS ({GEAR_RETIREMENT_REPORT}),
+u AS (SELECT r.GearID, FinalKm, SportType, coalesce(Distance_km, 0)::DECIMAL(28,2) AS km, VAM_mh
+      FROM fct_activities f JOIN retired r ON f.GearID = r.GearID WHERE SportType IS NOT NULL),
+terrain AS (SELECT GearID, SportType FROM u GROUP BY GearID, SportType
+            QUALIFY row_number() OVER (PARTITION BY GearID ORDER BY sum(km) DESC, SportType) = 1),
+g AS (SELECT t.SportType, GearID, any_value(FinalKm) AS km, avg(VAM_mh) AS vam
+      FROM u JOIN terrain t USING (GearID) GROUP BY ALL)
+SELECT SportType, count(*) AS Gears, avg(km) AS AvgLifeKm, avg(vam) AS AvgVAM,
+       CASE WHEN count(vam + km) >= 3 AND min(vam) FILTER (km IS NOT NULL) < max(vam) FILTER (km IS NOT NULL)
+                 AND min(km) FILTER (vam IS NOT NULL) < max(km) FILTER (vam IS NOT NULL) THEN corr(vam, km) END AS Correlation
+FROM g GROUP BY 1"""
+
+GEAR_MAINTENANCE_ALERTS = f"""WITH {GEAR_CTES},
+c AS (SELECT g.GearID, IngestedAt, max(Distance_km) AS km, arg_max((g.athlete_id, GearName), file_name) AS reading
+      FROM (SELECT v.*, r.athlete_id FROM gear_conv v JOIN (SELECT DISTINCT file_name, athlete_id FROM gear_rows) r USING (file_name)) g
+      WHERE Distance_km IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, max(km) OVER (PARTITION BY GearID ORDER BY IngestedAt) AS peak FROM c),
+d AS (SELECT *, floor(peak / 500) AS done, floor(lag(peak) OVER (PARTITION BY GearID ORDER BY IngestedAt) / 500) AS before FROM p)
+SELECT GearID, IngestedAt AS AlertAt, (done * 500)::BIGINT AS DueKm, peak AS PeakKm, reading[1] AS AthleteID, reading[2] AS GearName
+FROM d WHERE done > before"""

@@ -11,6 +11,7 @@ order, so a late file never replaces a newer record.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -22,7 +23,7 @@ from stridewise.functions.categories import categorize
 from stridewise.functions.numeric import metres_to_km
 from stridewise.functions.time import utc_date
 from stridewise.operators.merge import merge_latest
-from stridewise.plans import refresh, silver
+from stridewise.plans import gear_reports, refresh, silver
 from stridewise.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 ACTIVITIES = "stg_activities"
 GEAR_READINGS = refresh.GEAR_READINGS
 GEAR_HISTORY = "stg_gears"
+MAINTENANCE_ALERTS = "maintenance_alerts"
 CATEGORY_TOTALS = "category_totals"
 
 
@@ -139,27 +141,42 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
 
 def ingest_gear_history(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Keep ``stg_gears`` equal to the history of every gear reading landed so far.
+    """Keep ``stg_gears`` equal to the history of every gear reading landed so far."""
+    _keep_per_gear(spark, landing_root, store, checkpoint, GEAR_HISTORY, silver.gear_history, max_files_per_trigger)
+
+
+def track_maintenance_alerts(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
+                             max_files_per_trigger: int | None = None, every_km: int = 500) -> None:
+    """Keep ``maintenance_alerts`` equal to the alerts over every gear reading landed so far.
+
+    A late reading corrects the alerts that it changes; no interval is reported twice.
+    """
+    _keep_per_gear(spark, landing_root, store, checkpoint, MAINTENANCE_ALERTS,
+                   lambda readings: gear_reports.maintenance_alerts(readings, every_km), max_files_per_trigger)
+
+
+def _keep_per_gear(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str, table: str,
+                   build: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+    """Keep a table that ``build`` derives from each gear's readings alone up to date.
 
     Each batch's readings are kept under the stream's id and the batch number (a
     replayed batch rewrites its own folder); only gears touched by the batch
-    have their history rebuilt (a late reading can split or merge versions and
-    move neighbours' validity), and the other gears' versions are carried over.
+    are rebuilt from all their readings (a late reading can change rows before and
+    after it), and the other gears' rows are carried over.
     """
     def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
         if batch.isEmpty():
             return
         readings = store.add_part(GEAR_READINGS, batch, f"{stream_id}-{epoch}")
         touched = batch.select(F.col("id")).distinct()
-        rebuilt = silver.gear_history(readings.join(touched, "id", "left_semi"))
-        if store.exists(GEAR_HISTORY):
-            kept = store.read(GEAR_HISTORY).join(touched.withColumnRenamed("id", "GearID"), "GearID", "left_anti")
+        rebuilt = build(readings.join(touched, "id", "left_semi"))
+        if store.exists(table):
+            kept = store.read(table).join(touched.withColumnRenamed("id", "GearID"), "GearID", "left_anti")
             rebuilt = kept.unionByName(rebuilt)
-        store.replace(GEAR_HISTORY, rebuilt)
-        log.info("batch %d rebuilt the history of the touched gears", epoch)
+        store.replace(table, rebuilt)
+        log.info("batch %d rebuilt %s for the touched gears", epoch, table)
 
-    _run(landed_stream(spark, landing_root, schemas.RAW_GEAR, max_files_per_trigger), fold, checkpoint,
-         "ingest_gear_history")
+    _run(landed_stream(spark, landing_root, schemas.RAW_GEAR, max_files_per_trigger), fold, checkpoint, table)
 
 
 FIRST_LANDINGS = "first_landings"

@@ -100,3 +100,17 @@ def test_calendar_rows(spark):
     r = cal["2026-12-31"]
     assert (r.WeekYear, r.WeekKey, r.IsWeekend) == ("W53 26", 202653, False)
     assert cal["2026-02-10"].IsCurrentMonth and not cal["2026-03-01"].IsCurrentMonth
+
+
+def test_maintenance_alerts_name_each_interval_once(spark):
+    """Made-up readings: a correction downwards, a jump over two intervals, and two readings at one capture."""
+    from stridewise.plans.gear_reports import maintenance_alerts
+
+    rows = [("g", 1, 900.0, "a"), ("g", 2, 999.99, "a"), ("g", 3, 1000.0, "a"), ("g", 4, 400.0, "a"), ("g", 5, 1001.0, "a"),
+            ("g", 6, None, "a"), ("g", 7, 2100.0, "a"), ("g", 7, 50.0, "z"), ("new", 1, 5000.0, "a")]
+    readings = spark.createDataFrame(
+        [(7, f"athlete=7/{label}_{gear}_202603{day:02d}_060000.json", None, gear, None, None, label, None, None,
+          None if km is None else km * 1000, None, None) for gear, day, km, label in rows], schemas.RAW_GEAR)
+    found = maintenance_alerts(readings.union(readings)).orderBy("AlertAt").collect()
+    assert [(r.GearID, r.AlertAt.day, r.DueKm, r.PeakKm, r.GearName) for r in found] == [
+        ("g", 3, 1000, 1000.0, "a"), ("g", 7, 2000, 2100.0, "z")]

@@ -41,6 +41,7 @@ REPORTS = {
     "gear_wear_by_period": gear_reports_sql.GEAR_WEAR_BY_PERIOD,
     "gear_wear_by_snapshot": gear_reports_sql.GEAR_WEAR_BY_SNAPSHOT,
     "gear_retirement_report": gear_reports_sql.GEAR_RETIREMENT_REPORT,
+    "gear_life_by_terrain": gear_reports_sql.GEAR_LIFE_BY_TERRAIN,
     "gear_reading_anomalies": gear_reports_sql.GEAR_READING_ANOMALIES,
     "gear_odometer_vs_activities": gear_reports_sql.GEAR_ODOMETER_VS_ACTIVITIES,
     "orphan_gear_references": gear_reports_sql.ORPHAN_GEAR_REFERENCES,
@@ -63,7 +64,7 @@ def test_report_matches_statement(spark, sf001, name):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["flagship_category_month", "dump_diff", "gear_retirement_report",
+@pytest.mark.parametrize("name", ["flagship_category_month", "dump_diff", "gear_retirement_report", "gear_life_by_terrain",
                                   "measures_by_sport_category", "late_landing_report", "athlete_weekly_load",
                                   "activity_history", "overlapping_recordings"])
 def test_odd_rows(spark, odd_dir, name):
