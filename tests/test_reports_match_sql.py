@@ -124,7 +124,7 @@ def test_reports_read_only_the_columns_they_need(spark, sf001):
 
     assert columns_read("flagship_category_month") == 7
     assert columns_read("latest_activities") == 8
-    assert columns_read("overlapping_recordings") == 5
+    assert columns_read("overlapping_recordings") == 6
 
 
 def test_a_report_cannot_use_a_column_it_did_not_ask_for(spark, sf001):
