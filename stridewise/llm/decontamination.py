@@ -8,6 +8,9 @@ window around a leaked passage resembles the item enough for one of the MinHash
 values to agree almost surely. Agreeing pairs are then checked on the shingles
 themselves.
 
+An item under five words has no shingle. It is looked up as a whole word sequence
+and reported as a phrase; as it may be a common one, it drops no document.
+
 Items are searched in blocks of bounded size; each block's index travels to the
 tasks, the documents stay where they are.
 """
@@ -74,10 +77,13 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[object, str | None]], containment: float) -> None:
         self.containment = containment
         self.items, values = [], {}
+        self.phrases: dict[int, dict[tuple[bytes, ...], list]] = {}
         for item_id, text in items:
             words = words_of(text)
             hashes = shingle_hashes(words)
             if not len(hashes):
+                if words:
+                    self.phrases.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
                 continue
             size = size_class(len(hashes))
             own = (np.min(hashes * ODD[:, None], axis=1))
@@ -134,6 +140,14 @@ class BenchmarkIndex:
         shares = [(k, len(self.items[k][1] & own) / len(self.items[k][1])) for k in sorted(near)]
         return [(self.items[k][0], share) for k, share in shares if share >= self.containment]
 
+    def short_items(self, text: str | None) -> list[object]:
+        """The items under ``SHINGLE`` words that stand in the text, by length and first place."""
+        found: dict[tuple[bytes, ...], list] = {}
+        words = words_of(text) if self.phrases else []
+        for length, known in sorted(self.phrases.items()):
+            found |= {run: known[run] for run in zip(*(words[k:] for k in range(length))) if run in known}
+        return [item for items in found.values() for item in items]
+
 
 def benchmark_blocks(benchmark: DataFrame, containment: float, block_items: int) -> Iterator[BenchmarkIndex]:
     """Indexes of at most about ``block_items`` items each; items without a text are left out."""
@@ -146,25 +160,27 @@ def benchmark_blocks(benchmark: DataFrame, containment: float, block_items: int)
 
 def with_leaks(documents: DataFrame, index: BenchmarkIndex, text_col: str = "text",
                output: str = "leaks") -> DataFrame:
-    """Append the items of one block found in each document: array of (item_id, containment)."""
+    """Append the items of one block found in each document: array of (item_id, containment, is_phrase)."""
 
-    @F.pandas_udf("array<struct<item_id: long, containment: double>>")
+    @F.pandas_udf("array<struct<item_id: long, containment: double, is_phrase: boolean>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[{"item_id": i, "containment": c} for i, c in index.leaks(t)] for t in texts], dtype=object)
+            yield pd.Series([[{"item_id": i, "containment": c, "is_phrase": False} for i, c in index.leaks(t)]
+                             + [{"item_id": i, "containment": 1.0, "is_phrase": True} for i in index.short_items(t)]
+                             for t in texts], dtype=object)
 
     return documents.withColumn(output, search(text_col))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
                block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """One row per document row and leaked item: doc_id, item_id, containment.
+    """One row per document row and leaked item: doc_id, item_id, containment, is_phrase.
 
-    Items and documents under five words have no shingle and never match. NULL
-    texts count as empty.
+    ``is_phrase`` marks items under five words, found as whole word sequences. NULL
+    texts count as empty; an item without words never matches.
     """
     found = documents.sparkSession.createDataFrame([], documents.select("doc_id").schema) \
-        .selectExpr("doc_id", "0L as item_id", "0D as containment")
+        .selectExpr("doc_id", "0L as item_id", "0D as containment", "false as is_phrase")
     for index in benchmark_blocks(benchmark, containment, block_items):
         leaks = with_leaks(documents.select("doc_id", "text"), index)
         found = found.union(leaks.select("doc_id", F.inline("leaks")))
@@ -173,9 +189,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
                 block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """The documents that hold no benchmark item; columns are unchanged."""
+    """The documents that hold no benchmark item of five words or more; columns are unchanged."""
     columns = documents.columns
     for k, index in enumerate(benchmark_blocks(benchmark, containment, block_items)):
         documents = checkpointed(documents) if k else documents
-        documents = with_leaks(documents, index, output="_leaks").where(F.size("_leaks") == 0).select(*columns)
+        documents = with_leaks(documents, index, output="_leaks").where(F.forall("_leaks", lambda leak: leak.is_phrase)).select(*columns)
     return documents

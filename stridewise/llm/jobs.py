@@ -54,8 +54,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = split_remainder(F.col("doc_id"), 4) == 2
     model = toxicity.fit_toxicity(documents, read_table(spark, folder, "labels"), ~held_out)
     return (toxicity.with_toxicity(documents.select("doc_id", "text"), model)
-            .select("doc_id", held_out.alias("held_out"), "toxicity.score", "toxicity.passages")
-            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+            .select("doc_id", held_out.alias("held_out"), "toxicity.score",
+                    (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.passages"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridewise.llm.secret_scan import joined_spans
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -35,6 +39,8 @@ WORD = re.compile(r"\S+")
 MARKED = re.compile(r"[0-9@]")
 LONGEST = 5
 CONTEXT = 2
+# Words whose features are held at once; a table of numbers is one long region
+TOGETHER = 512
 SURE = 4.0
 # Pieces of text to learn from: for each kind that the patterns find in them, and without any
 PIECES_PER_KIND = 120
@@ -124,14 +130,14 @@ def span_features(text: str, words: list[tuple[int, int]], first: int, last: int
     ]
 
 
-def lattice(text: str, words: list[tuple[int, int]]) -> np.ndarray:
-    """Features by span start and length: words x LONGEST x features."""
-    n = len(words)
+def lattice(text: str, words: list[tuple[int, int]], first: int = 0, end: int | None = None) -> np.ndarray:
+    """Features of the spans that start at words ``first`` to ``end``: starts x LONGEST x features."""
+    starts = range(first, len(words) if end is None else min(end, len(words)))
     width = len(span_features(text, words, 0, 0))
-    out = np.zeros((n, LONGEST, width))
-    for a in range(n):
-        for d in range(min(LONGEST, n - a)):
-            out[a, d] = span_features(text, words, a, a + d)
+    out = np.zeros((len(starts), LONGEST, width))
+    for k, a in enumerate(starts):
+        for d in range(min(LONGEST, len(words) - a)):
+            out[k, d] = span_features(text, words, a, a + d)
     return out
 
 
@@ -183,28 +189,34 @@ def expectations(model: SpanModel, features: np.ndarray) -> tuple[np.ndarray, np
     return spans, steps
 
 
-def best_spans(model: SpanModel, features: np.ndarray) -> list[tuple[int, int, int, float]]:
-    """Best joint choice of spans: (first word, last word, label, lead over ordinary text)."""
-    s, n = model.scores(features), len(features)
-    best = np.full((n + 1, model.follows.shape[0]), -np.inf)
-    best[0, 0] = 0.0
-    back: dict[tuple[int, int], tuple[int, int]] = {}
-    for at in range(1, n + 1):
-        for d in range(min(LONGEST, at)):
-            begin = at - d - 1
-            paths = best[begin][:, None] + model.follows
-            before = paths.argmax(axis=0)
-            values = paths.max(axis=0) + s[begin, d]
-            for label in np.flatnonzero(values > best[at]).tolist():
-                best[at, label] = values[label]
-                back[at, label] = begin, int(before[label])
-    found, at, label = [], n, int(best[n].argmax())
-    while at:
-        begin, before = back[at, label]
-        if label:
-            plain = s[begin:at, 0, 0].sum()
-            found.append((begin, at - 1, label, float(s[begin, at - begin - 1, label] - plain)))
-        at, label = begin, before
+def best_spans(model: SpanModel, text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int, float]]:
+    """Best joint choice of spans: (first word, last word, label, lead over ordinary text).
+
+    Only the last ``LONGEST`` places a span can start from are kept, each with the
+    spans chosen up to there as a linked list, whose older part the choices share.
+    """
+    labels = model.follows.shape[0]
+    best, chosen = np.full(labels, -np.inf), [None] * labels
+    best[0] = 0.0
+    recent: deque = deque(maxlen=LONGEST)
+    for at in range(len(words)):
+        if at % TOGETHER == 0:
+            scores = model.scores(lattice(text, words, at, at + TOGETHER))
+        paths = best[:, None] + model.follows
+        recent.appendleft((paths.max(axis=0), paths.argmax(axis=0).tolist(), chosen, scores[at % TOGETHER]))
+        best, chosen, plain = np.full(labels, -np.inf), [None] * labels, 0.0
+        for d, (into, before, earlier, own) in enumerate(recent):
+            values = into + own[d]
+            plain += own[0, 0]
+            for label in np.flatnonzero(values > best).tolist():
+                best[label] = values[label]
+                chosen[label] = earlier[before[label]]
+                if label:
+                    chosen[label] = (at - d, at, label, float(own[d, label] - plain)), chosen[label]
+    found, link = [], chosen[int(best.argmax())]
+    while link:
+        span, link = link
+        found.append(span)
     return found[::-1]
 
 
@@ -297,16 +309,15 @@ def find_personal_data(text: str | None, model: SpanModel | None = None) -> tupl
     base = pattern_spans(text)
     if model is None:
         return base, base
-    added, k = [], 0
+    added, (starts, ends) = [], joined_spans(base)
     for words in regions(text):
-        for a, b, label, lead in best_spans(model, lattice(text, words)):
+        for a, b, label, lead in best_spans(model, text, words):
             start, end = words[a][0], words[b][1]
             raw = text[start:end]
             start += len(raw) - len(raw.lstrip(".,;:!?\"'[]<>|#$%&*"))
             end -= len(raw) - len(raw.rstrip(".,;:!?\"'[]<>|#$%&*"))
-            while k < len(base) and base[k][1] <= start:
-                k += 1
-            if lead >= SURE and start < end and not any(x < end and y > start for x, y, _ in base[max(0, k - 4):k + 8]):
+            before_end = bisect_left(starts, end)
+            if lead >= SURE and start < end and not (before_end and ends[before_end - 1] > start):
                 added.append((start, end, KINDS[label - 1]))
     return base, sorted([*base, *added], key=lambda s: (s[0], KINDS.index(s[2])))
 

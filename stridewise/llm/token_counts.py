@@ -22,6 +22,7 @@ from stridewise.llm.bpe_codec import SLICE, RunEncoder, load_tokenizer
 
 CHUNK = 8192
 OVERLAP = 128
+TOGETHER = 8
 HUGE = 4 * CHUNK
 
 
@@ -52,13 +53,15 @@ def common_boundary(earlier: list, earlier_from: int, later: list, later_from: i
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
-    """Number of tokens of ``text``, never encoding much more than ``chunk`` characters at once."""
-    starts = list(range(0, max(1, len(text) - overlap), chunk))
-    encoded = tokenizer.encode_batch([text[a:a + chunk + overlap] for a in starts], add_special_tokens=False)
+    """Number of tokens of ``text``, holding the tokens of a few chunks at a time."""
+    starts = range(0, max(1, len(text) - overlap), chunk)
+    encoded = (found for k in range(0, len(starts), TOGETHER) for found in tokenizer.encode_batch(
+        [text[a:a + chunk + overlap] for a in starts[k:k + TOGETHER]], add_special_tokens=False))
     margin = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
     total, skipped = 0, 0
-    before, before_from = list(zip(encoded[0].ids, encoded[0].offsets)), 0
-    for start, found in zip(starts[1:], encoded[1:]):
+    first = next(encoded)
+    before, before_from = list(zip(first.ids, first.offsets)), 0
+    for start, found in zip(starts[1:], encoded):
         tokens, begin, width = list(zip(found.ids, found.offsets)), start, overlap
         while True:
             if not before:

@@ -72,35 +72,43 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of a score sequence, left to right.
 
     Each is a run whose score no extension or part exceeds, and they don't
-    overlap. The scan keeps a stack of open segments with the sums before and
-    after each, so every position is handled once.
+    overlap. Open segments may still grow; each knows the nearest open one before
+    it that starts from a lower sum, the only kind it can join. Where there is
+    none, no later word can join the open ones either, and they are done. So time
+    grows with the number of words, whatever their scores.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
     up = np.flatnonzero(scores > 0)
-    open_: list[tuple[int, int, float, float]] = []
-    for at in up.tolist():
-        start, end, before, after = at, at + 1, float(total[at]), float(total[at + 1])
-        while True:
-            k = len(open_) - 1
-            while k >= 0 and open_[k][2] >= before:
-                k -= 1
-            if k < 0 or open_[k][3] >= after:
-                break
-            start, before = open_[k][0], open_[k][2]
-            del open_[k:]
-        open_.append((start, end, before, after))
-    return [(a, b, after - before) for a, b, before, after in open_]
+    done: list[tuple[int, int, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []  # start, end, sums before and after, nearest lower
+    for at, before, after in zip(up.tolist(), total[up].tolist(), total[up + 1].tolist()):
+        start, lower = at, len(open_) - 1
+        while lower >= 0 and open_[lower][2] >= before:
+            lower = open_[lower][4]
+        while lower >= 0 and open_[lower][3] < after:
+            start, _, before, _, further = open_[lower]
+            del open_[lower:]
+            lower = further
+        if lower < 0:
+            done += [(a, b, high - low) for a, b, low, high, _ in open_]
+            open_.clear()
+        open_.append((start, at + 1, before, after, lower))
+    return done + [(a, b, high - low) for a, b, low, high, _ in open_]
 
 
 def surprise(segments: list[float], words: int, model: ToxicityModel) -> float:
-    """-log of the smallest probability that clean text has segments summing this high."""
+    """-log of the smallest probability that clean text has segments summing this high.
+
+    Sums run over the highest segments, down to the last that clean text of this
+    length is expected to reach less than once.
+    """
     space = log(max(model.volume * max(words, 1), 1e-9))
+    excess = sorted((x for x in (model.scale * score - space for score in segments) if x > 0), reverse=True)
     best, total = 0.0, 0.0
-    for r, score in enumerate(sorted(segments, reverse=True)[:20], 1):
-        total += model.scale * score - space
-        if total > 0:
-            # tail of the sum of the r best normalised scores
-            best = max(best, total - (r - 1) * log(total) + lgamma(r + 1) + lgamma(r))
+    for r, more in enumerate(excess, 1):
+        total += more
+        # tail of the sum of the r best normalised scores
+        best = max(best, total - (r - 1) * log(total) + lgamma(r + 1) + lgamma(r))
     return best
 
 

@@ -32,6 +32,43 @@ def test_segments_are_the_best_runs():
         assert all(x[1] <= y[0] for x, y in zip(segments, segments[1:]))
 
 
+def test_segments_equal_repeated_joining():
+    def split(scores, first, end):
+        """The best segment, then those left and right of it: the definition of maximal segments."""
+        best = max(((scores[a:b].sum(), a - b, -a) for a in range(first, end) for b in range(a + 1, end + 1)), default=(0,))
+        if best[0] <= 0:
+            return []
+        start = -best[2]
+        stop = start - best[1]
+        return [*split(scores, first, start), (start, stop), *split(scores, stop, end)]
+
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        scores = rng.normal(-0.2, 1, 16)  # no ties
+        assert [s[:2] for s in toxicity.maximal_segments(scores)] == split(scores, 0, 16)
+
+
+def test_segment_scan_time_grows_with_the_text():
+    import time
+
+    def seconds(words):
+        scores = np.where(np.arange(words) % 2, -1.0, 0.9)  # every segment starts lower than all before
+        rising = np.where(np.arange(words) % 2, -1.0, 1.1)[::-1].copy()
+        began = time.perf_counter()
+        for some in (scores, rising, np.concatenate([rising, scores])):
+            toxicity.maximal_segments(some)
+        return time.perf_counter() - began
+
+    assert seconds(400_000) < 12 * max(seconds(100_000), 0.05)
+
+
+def test_every_segment_counts_towards_the_score():
+    model = toxicity.ToxicityModel({}, scale=1.0, volume=0.001)
+    found = [toxicity.surprise([9.0] * n, 10_000, model) for n in (1, 20, 21, 60)]
+    assert found == sorted(set(found))
+    assert toxicity.surprise([9.0] * 5 + [0.1] * 500, 10_000, model) == toxicity.surprise([9.0] * 5, 10_000, model)
+
+
 def test_models_without_labels_and_on_odd_rows(spark, odd_texts):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     toxic = toxicity.with_toxicity(odd_texts, toxicity.fit_toxicity(odd_texts, none))
