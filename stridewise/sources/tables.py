@@ -5,7 +5,8 @@ catalog entry at it, so a table is never overwritten while it is read (the
 merged result of an upsert is computed from the current version and written
 beside it). Earlier versions stay on storage. A store opened over an existing
 root registers each table's newest complete version, so tables outlive the
-session and its catalog. This is single-writer by design.
+session and its catalog. A table may also be stored in parts, each with its own
+newest version. This is single-writer by design.
 
 The root must be a folder every executor sees (the cluster's shared
 checkpoint folder, for instance).
@@ -34,30 +35,40 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
-        for name, folder in self._newest_versions().items():
+        for name, folders in self._versions().items():
             if not self.exists(name):
                 try:
-                    schema = spark.read.parquet(folder).schema
+                    schema = spark.read.parquet(folders[-1]).schema
                 except AnalysisException:  # an empty version has no files; the next write creates the table
                     continue
-                self._create(name, folder, schema)
-
-    def _newest_versions(self) -> dict[str, str]:
-        """Each stored table's newest folder whose write was committed."""
+                self._create(name, folders[-1], schema)
+                column = self._part_column(folders[-1])
+                since = next((k for k, f in enumerate(reversed(folders)) if self._part_column(f) != column), len(folders))
+                for folder in folders[len(folders) - since:] if column else []:
+                    self._place_parts(name, folder, column)
+
+    def _matches(self, pattern: str) -> list:
+        """Paths under the root that match a pattern."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path
         files = path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = {}
-        for done in files.globStatus(path(f"{self.root}/*/v_*/_SUCCESS")) or []:
-            folder = done.getPath().getParent()
+        return [status.getPath() for status in files.globStatus(path(pattern)) or []]
+
+    def _versions(self) -> dict[str, list[str]]:
+        """Each stored table's folders whose write was committed, oldest first."""
+        found: dict[str, list[str]] = {}
+        for done in self._matches(f"{self.root}/*/v_*/_SUCCESS"):
+            folder = done.getParent()
             name = folder.getParent().getName()
-            found[name] = max(found.get(name, ""), f"{self.root}/{name}/{folder.getName()}")
-        return found
+            found.setdefault(name, []).append(f"{self.root}/{name}/{folder.getName()}")
+        return {name: sorted(folders) for name, folders in found.items()}
 
     def _create(self, name: str, folder: str, schema: T.StructType) -> None:
-        """Register ``folder`` as a table; its name tells how it is bucketed."""
+        """Register ``folder`` as a table; its name tells how it is bucketed or divided."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         column, buckets = self._bucketing(folder)
         clustered = f"CLUSTERED BY (`{column}`) INTO {buckets} BUCKETS" if column else ""
+        if part := self._part_column(folder):
+            clustered = f"PARTITIONED BY (`{part}`)"
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {clustered} LOCATION '{folder}'")
 
     @staticmethod
@@ -66,6 +77,22 @@ class TableStore:
         column, _, buckets = spec.rpartition("-")
         return (column, int(buckets)) if mark else (None, 0)
 
+    @staticmethod
+    def _part_column(folder: str) -> str:
+        return folder.rpartition("/")[2].partition("-in-")[2]
+
+    def _place_parts(self, name: str, folder: str, column: str) -> None:
+        """Point the parts that ``folder`` holds at it."""
+        table = self.qualified(name)
+        known = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        parts = [p.getName() for p in self._matches(f"{folder}/{column}=*")]
+        added = " ".join(f"PARTITION ({p}) LOCATION '{folder}/{p}'" for p in parts if p not in known)
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD {added}")
+        for p in known.intersection(parts):
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({p}) SET LOCATION '{folder}/{p}'")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -123,6 +150,24 @@ class TableStore:
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")  # its files belong to the table now
         return self.read(name)
 
+    def replace_parts(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Replace the parts of a table that ``df`` has rows of; the files of all others stay as they are.
+
+        The integer ``column`` tells each row's part. Where the table isn't stored in
+        such parts yet, ``df`` becomes the whole table. A large part is written by
+        several tasks.
+        """
+        folder = f"{self._new_folder(name)}-in-{column}"
+        df.hint("rebalance", F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(folder)
+        if not self.exists(name) or column not in self.part_columns(name):
+            self._point_to(name, folder, df.schema, same=False)
+        self._place_parts(name, folder, column)
+        return self.read(name)
+
+    def part_columns(self, name: str) -> list[str]:
+        """The columns that tell a table's parts; none if it is stored whole."""
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace all rows, keeping the existing schema (a mismatch is an error)."""
         if self.exists(name) and _shape(self.read(name).schema) != _shape(df.schema):

@@ -33,6 +33,7 @@ GEAR_READINGS = refresh.GEAR_READINGS
 GEAR_HISTORY = "stg_gears"
 MAINTENANCE_ALERTS = "maintenance_alerts"
 CATEGORY_TOTALS = "category_totals"
+PART = "StoragePart"
 
 
 def landed_stream(spark: SparkSession, landing_root: str, schema, max_files_per_trigger: int | None = None
@@ -100,12 +101,37 @@ def category_totals(store: TableStore) -> DataFrame:
     return t.select("SportCategory", "Activities", F.col("_km").cast("double").alias("TotalKm"))
 
 
+def touched_activities(store: TableStore, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored activities that a batch can change, and the batch, both with their part of the table.
+
+    Athletes are dealt out over the parts, so a batch of a few athletes touches few.
+    A stored activity never leaves its part, even if it comes back under another
+    athlete. To find the parts, only the ids of the whole table are read.
+    """
+    parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    home = F.pmod(F.xxhash64("AthleteID"), F.lit(parts)).cast("int")
+    divided = store.exists(ACTIVITIES) and PART in store.part_columns(ACTIVITIES)
+    if divided:
+        stored = store.read(ACTIVITIES)
+    elif store.exists(ACTIVITIES):
+        stored = refresh.stored_activities(store).withColumn(PART, home)
+    else:
+        stored = store.empty(schemas.STORED_ACTIVITIES).withColumn(PART, home)
+    held = stored.select("ActivityID", F.col(PART).alias("_held"))
+    placed = (incoming.join(held, "ActivityID", "left").withColumn(PART, F.coalesce("_held", home)).drop("_held")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    if divided:
+        stored = stored.where(F.col(PART).isin([r[PART] for r in placed.select(PART).distinct().collect()]))
+    return stored, placed
+
+
 def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
                       max_files_per_trigger: int | None = None, track_category_totals: bool = False) -> None:
     """Fold newly landed activity dump files into ``stg_activities``; optionally keep category totals.
 
     Each micro-batch is refined like the batch job (NULL ids skipped, newest
-    capture per id), stamped with the batch time and merged. With
+    capture per id), stamped with the batch time and merged; only the parts of the
+    table that hold its activities or athletes are written again. With
     ``track_category_totals`` the batch's changes are applied to a totals table:
     the new contribution of each touched activity is added and its previous one
     retracted. The totals are written before the silver table and carry the last
@@ -117,13 +143,13 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
             return
         stamp = datetime.now(timezone.utc)
         incoming = silver.activity_batch(silver.latest_records(batch), stamp)
-        if not store.exists(ACTIVITIES):
-            store.replace(ACTIVITIES, store.empty(schemas.STORED_ACTIVITIES), bucket_by="ActivityID")
-        before = refresh.stored_activities(store)
+        before, incoming = touched_activities(store, incoming)
         merged = merge_latest(before, incoming, ["ActivityID"], refresh.NEWEST)
         if track_category_totals:
-            if not store.exists(CATEGORY_TOTALS):
-                store.replace(CATEGORY_TOTALS, _empty_totals(spark))
+            if not store.exists(CATEGORY_TOTALS):  # activities that other loads have stored count too
+                nothing = store.empty(schemas.STORED_ACTIVITIES)
+                stored = refresh.stored_activities(store) if store.exists(ACTIVITIES) else nothing
+                store.replace(CATEGORY_TOTALS, _add_totals(_empty_totals(spark), stored, nothing, {stream_id: epoch - 1}))
             totals = store.read(CATEGORY_TOTALS)
             known = totals.select("_applied").first()
             applied = dict(known["_applied"]) if known else {}
@@ -132,7 +158,8 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
                 old = before.join(touched, "ActivityID", "left_semi")
                 new = merged.join(touched, "ActivityID", "left_semi")
                 store.replace(CATEGORY_TOTALS, _add_totals(totals, new, old, applied | {stream_id: epoch}))
-        store.replace(ACTIVITIES, merged, bucket_by="ActivityID")
+        store.replace_parts(ACTIVITIES, merged, PART)
+        incoming.unpersist()
         log.info("batch %d merged into %s", epoch, ACTIVITIES)
 
     _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger), fold, checkpoint,

@@ -285,3 +285,51 @@ def test_weekends_of_every_year_count_and_means_are_whole(spark):
     assert {r.PeriodKey for r in reports.period_trend(days).where("Grain = 'Year'").collect()} == {2021, 2027}
     mean = spark.sql("SELECT explode(array(0.05D, 0D, 0D)) AS x").agg(exact_avg(F.col("x"))).first()[0]
     assert abs(mean - 0.05 / 3) < 1e-12
+
+
+def test_a_batch_of_one_athlete_leaves_other_parts_untouched(spark, raw):
+    def dump(athlete, stamp, ids, distance):
+        name = f"athlete={athlete}/activities_full_history_{stamp}.json"
+        return raw.where("id = 4").limit(1).drop("id").crossJoin(spark.createDataFrame([(i,) for i in ids], "id long")).withColumns({
+            "athlete_id": F.lit(athlete).cast("long"), "file_name": F.lit(name), "distance": F.lit(distance)}).select(*raw.columns)
+
+    def files():
+        rows = store.read(ingest.ACTIVITIES).select(ingest.PART, F.input_file_name().alias("f")).distinct().collect()
+        return {(r[ingest.PART], r.f) for r in rows}
+
+    def distances(of):
+        rows = refresh.published_activities(of).select("ActivityID", "AthleteID", "Distance_m").collect()
+        assert len({r.ActivityID for r in rows}) == len(rows)
+        return {r.ActivityID: (r.AthleteID, r.Distance_m) for r in rows}
+
+    def land(rows):
+        sinks.land_history(rows, landing)
+        ingest.ingest_activities(spark, landing, store, checkpoint, track_category_totals=True)
+
+    root, landing, checkpoint = (tempfile.mkdtemp(prefix="stridewise-parts-") for _ in range(3))
+    store = TableStore(spark, root, f"t_{uuid.uuid4().hex[:10]}")
+    first = [dump(a, "20260201_080000", [10 * a, 10 * a + 1], 1.0) for a in range(1, 13)]
+    refresh.upsert_activities(store, silver.activity_batch(silver.latest_records(first[0]), AS_OF))  # a table stored whole
+    for rows in first[1:]:
+        sinks.land_history(rows, landing)
+    land(first[0])
+    expected = {10 * a + k: (a, 1.0) for a in range(1, 13) for k in (0, 1)}
+    assert distances(store) == expected
+    before = files()
+    assert len({part for part, _ in before}) > 3
+
+    land(dump(3, "20260205_080000", [30, 31, 32], 2.0))
+    expected |= {i: (3, 2.0) for i in (30, 31, 32)}
+    assert distances(store) == expected
+    assert len({part for part, _ in before - files()}) == 1
+
+    # an activity that comes back under another athlete stays one row
+    land(dump(5, "20260206_080000", [30], 3.0))
+    expected[30] = (5, 3.0)
+    assert distances(store) == expected
+    assert sum(r.Activities for r in ingest.category_totals(store).collect()) == len(expected)
+
+    again = TableStore(spark, root, f"t_{uuid.uuid4().hex[:10]}")  # a catalog that knows nothing of the tables
+    assert distances(again) == expected
+    refresh.upsert_activities(again, silver.activity_batch(silver.latest_records(dump(7, "20260207_080000", [70], 4.0)), AS_OF))
+    assert distances(again) == expected | {70: (7, 4.0)}
