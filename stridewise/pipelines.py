@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stridewise import schemas
 from stridewise.functions.time import captured_at
 from stridewise.jobs import run_as_of
-from stridewise.plans import gold, quality, refresh, reports, silver
+from stridewise.plans import forecast, gold, quality, refresh, reports, silver
 from stridewise.plans.params import instant
 from stridewise.session import fresh_workspace
 from stridewise.sources import landed, sinks
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 ROOT_SETTING = "stridewise.root"
 DATABASE_SETTING = "stridewise.database"
 UPSERT_CUT = "2026-07-01T00:00:00Z"
+PLANNED_FROM = "2026-07-01"
 
 
 def new_store(spark: SparkSession, workspace: str | None = None) -> TableStore:
@@ -105,6 +106,24 @@ def endurance_insight(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.endurance_insight(gold_fct_activities(spark, source_dir))
 
 
+def outing_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast moving times and hold them against the real ones.
+
+    Outings before ``PLANNED_FROM`` are what the forecast learns from; the later ones stand
+    in for planned outings. The fitted forecast stays in ``outing_forecast`` for outings to
+    come, its error beside that of a plain forecast in ``outing_forecast_error``.
+    """
+    outings = forecast.timed_outings(gold_fct_activities(spark, source_dir))
+    store, first_planned = new_store(spark), F.lit(PLANNED_FROM).cast("date")
+    sums = store.replace("outing_sums", forecast.pace_sums(outings.where(F.col("ActivityDate") < first_planned)))
+    fitted = store.replace("outing_forecast", forecast.fit_forecast(sums))
+    planned = outings.where(F.col("ActivityDate") >= first_planned)
+    forecasts = store.replace("planned_outings", forecast.forecast_minutes(fitted, planned))
+    error = store.replace("outing_forecast_error", forecast.forecast_error(forecasts, sums)).first()
+    log.info("%d outings: %s minutes off in total, a plain forecast %s", *error)
+    return forecasts.select("ActivityID", F.col("MovingTime_min").alias("ActualMin"), "ForecastMin")
+
+
 def gold_dim_gears(spark: SparkSession, source_dir: str) -> DataFrame:
     return new_store(spark).replace("dim_gears", gold.dim_gears(_raw_gears(spark, source_dir)))
 
