@@ -64,7 +64,7 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-4)
+            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=2e-6)
         except (TypeError, ValueError):
             return False
     return a == b
