@@ -6,8 +6,9 @@ from __future__ import annotations
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridewise import schemas
 from stridewise.functions.categories import MAPPED_SPORT_TYPES
@@ -119,38 +120,49 @@ def _with_ids(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("id").isNotNull()).withColumn("CapturedAt", captured_at(F.col("file_name")))
 
 
+def _record_digest() -> Column:
+    """Digest of all activity fields of a record; NULL differs from any value, and -0.0 equals 0.0."""
+    fields = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+              for f in schemas.RAW_ACTIVITY.fields if f.name in schemas.RAW_ACTIVITY_FIELDS]
+    return F.unhex(F.md5(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})))
+
+
 def dump_diff(raw: DataFrame) -> DataFrame:
     """Added, removed, changed and unchanged activities between consecutive dumps of an athlete.
 
-    Each dump is paired with its predecessor through the small dump list; the
-    activity rows then meet on (dump, id), so no dump is compared with all others.
+    Dumps are numbered per athlete through the small dump list. Each activity's dumps then
+    meet in one place, in order: a gap before a dump means added, a gap after it removed.
+    Records travel as digests, so the shuffles don't carry their text.
     """
     rows = _with_ids(raw)
-    payload = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in schemas.RAW_ACTIVITY_FIELDS])))
-    # (dump, id) pairs rarely repeat, so a map-side partial set would not shrink
-    # anything; shuffling on the keys first lets the set building run in parallel.
-    per_id = rows.repartition("file_name", "id").groupBy("file_name", "id").agg(payload.alias("_records"))
     dump_list = rows.groupBy("file_name").agg(F.max("athlete_id").alias("AthleteID"),
                                               F.max("CapturedAt").alias("CapturedAt"))
-    w = Window.partitionBy("AthleteID").orderBy(F.col("CapturedAt").asc_nulls_first(), "file_name")
-    chain = dump_list.withColumn("_next", F.lead("file_name").over(w))
-    prev = (per_id.join(chain.select("file_name", "_next"), "file_name")
-            .where(F.col("_next").isNotNull())
-            .select(F.col("_next").alias("file_name"), "id", F.col("_records").alias("_prev_records")))
-    cur = per_id.select("file_name", "id", "_records")
-    both = cur.join(prev, ["file_name", "id"], "full_outer")
-    in_cur = F.col("_records").isNotNull()
-    in_prev = F.col("_prev_records").isNotNull()
-    same = F.col("_records").eqNullSafe(F.col("_prev_records"))
-    counts = both.groupBy("file_name").agg(
-        F.count(F.when(in_cur & ~in_prev, 1)).alias("Added"),
-        F.count(F.when(in_prev & ~in_cur, 1)).alias("Removed"),
-        F.count(F.when(in_cur & in_prev & ~same, 1)).alias("Changed"),
-        F.count(F.when(in_cur & in_prev & same, 1)).alias("Unchanged"),
-    )
-    return chain.join(counts, "file_name", "left").select(
-        "AthleteID", "CapturedAt", "file_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["Added", "Removed", "Changed", "Unchanged"]])
+    athlete = Window.partitionBy("AthleteID")
+    chain = dump_list.select(
+        "*", F.row_number().over(athlete.orderBy(F.col("CapturedAt").asc_nulls_first(), "file_name")).alias("_dump"),
+        F.count("*").over(athlete).alias("_dumps"))
+    placed = (rows.select("file_name", "id", _record_digest().alias("_record"))
+              .join(chain.select("file_name", "AthleteID", "_dump", "_dumps"), "file_name").drop("file_name"))
+    # one shuffle serves both the record sets and the comparison with the neighbours
+    states = placed.repartition("AthleteID", "id").groupBy("AthleteID", "id", "_dump", "_dumps").agg(
+        F.sort_array(F.collect_set("_record")).alias("_records"))
+    w = Window.partitionBy("AthleteID", "id").orderBy("_dump")
+    in_previous = F.coalesce(F.lag("_dump").over(w) == F.col("_dump") - 1, F.lit(False))
+    in_next = F.coalesce(F.lead("_dump").over(w) == F.col("_dump") + 1, F.lit(False))
+    same = F.col("_records") == F.lag("_records").over(w)
+    found = states.select(
+        "AthleteID", "_dump", F.when(~in_previous, "Added").when(same, "Unchanged").otherwise("Changed").alias("_kind"),
+        (~in_next & (F.col("_dump") < F.col("_dumps"))).alias("_removed"))
+    events = found.select("AthleteID", F.explode(F.array_compact(F.array(
+        F.struct("_dump", "_kind"),
+        F.when(F.col("_removed"), F.struct((F.col("_dump") + 1).alias("_dump"), F.lit("Removed").alias("_kind"))))))
+        .alias("_event")).select("AthleteID", "_event.*")
+    kinds = ["Added", "Removed", "Changed", "Unchanged"]
+    counts = events.groupBy("AthleteID", "_dump").agg(*[F.count_if(F.col("_kind") == k).alias(k) for k in kinds]).alias("n")
+    c = chain.alias("c")
+    met = F.col("c.AthleteID").eqNullSafe(F.col("n.AthleteID")) & (F.col("c._dump") == F.col("n._dump"))
+    return c.join(counts, met, "left").select(
+        "c.AthleteID", "CapturedAt", "file_name", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in kinds])
 
 
 def deleted_upstream_activities(raw: DataFrame) -> DataFrame:
