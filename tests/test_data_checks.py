@@ -31,6 +31,13 @@ def test_consecutive_dumps_are_compared(raw):
     assert found == {DUMP_A: (3, 0, 0, 0), DUMP_B: (3, 1, 1, 1)}
 
 
+def test_dumps_are_compared_without_shuffling_their_text(raw, capsys):
+    quality.dump_diff(raw).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step.partition("\n")[0] and "Input" in step]
+    assert shuffles and not any("device_name" in step for step in shuffles)
+
+
 def test_activities_missing_from_the_newest_dump(raw):
     assert instants(quality.deleted_upstream_activities(raw), "LastSeenAt", "LatestDumpAt") == [(3, 7, "02-01 06", "02-10 06")]
 
