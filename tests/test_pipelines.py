@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fixtures import activity_rows, gear_rows
 from stridewise import schemas
 from stridewise.operators.merge import merge_latest
 from stridewise.plans import refresh, silver
-from stridewise.sources import service, sinks
+from stridewise.sources import landed, service, sinks
 from stridewise.sources.tables import TableStore
 from stridewise.streaming import ingest
 
@@ -333,3 +334,20 @@ def test_a_batch_of_one_athlete_leaves_other_parts_untouched(spark, raw):
     assert distances(again) == expected
     refresh.upsert_activities(again, silver.activity_batch(silver.latest_records(dump(7, "20260207_080000", [70], 4.0)), AS_OF))
     assert distances(again) == expected | {70: (7, 4.0)}
+
+
+def test_landed_dumps_are_compressed(spark, raw):
+    root = tempfile.mkdtemp(prefix="stridewise-test-")
+    sinks.land_history(raw, root)
+    files = [f for f in Path(root).rglob("*") if f.is_file() and f.name[0] not in "._"]
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert _rows(landed.scan_json_lines(spark, root, schemas.RAW_ACTIVITY).select(*raw.columns)) == _rows(raw)
+
+
+def test_many_dumps_land_in_few_files(spark, raw):
+    root = tempfile.mkdtemp(prefix="stridewise-test-")
+    many = raw.crossJoin(spark.range(100).toDF("copy"))
+    many = many.withColumn("file_name", F.concat("copy", F.lit("/"), "file_name")).select(*raw.columns)
+    sinks.land_batch(many, root)
+    assert len(list(Path(root).glob("part-*"))) <= 8 < many.select("file_name").distinct().count()
+    assert _rows(landed.scan_json_lines(spark, root, schemas.RAW_ACTIVITY)) == _rows(many)
