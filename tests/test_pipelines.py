@@ -351,3 +351,19 @@ def test_many_dumps_land_in_few_files(spark, raw):
     sinks.land_batch(many, root)
     assert len(list(Path(root).glob("part-*"))) <= 8 < many.select("file_name").distinct().count()
     assert _rows(landed.scan_json_lines(spark, root, schemas.RAW_ACTIVITY)) == _rows(many)
+
+
+def test_a_task_lists_many_landed_folders(spark, raw_gears):
+    root, tasks = tempfile.mkdtemp(prefix="stridewise-test-"), 4 * spark.sparkContext.defaultParallelism
+    many = raw_gears.limit(1).crossJoin(spark.range(3 * tasks).toDF("copy"))
+    stamp = F.date_format(F.timestamp_seconds(F.col("copy") + 1_770_000_000), "yyyyMMdd_HHmmss")
+    many = many.withColumn("file_name", F.concat(F.lit("athlete=1/gear_x_"), stamp, F.lit(".json"))).select(*raw_gears.columns)
+    sinks.land_snapshots(many, root)
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "listing")
+    back = landed.scan_json_lines(spark, root, schemas.RAW_GEAR)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= tasks
+    assert _rows(back) == _rows(many)
