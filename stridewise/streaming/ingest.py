@@ -11,7 +11,8 @@ order, so a late file never replaces a newer record.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -36,30 +37,36 @@ CATEGORY_TOTALS = "category_totals"
 PART = "StoragePart"
 
 
-def landed_stream(spark: SparkSession, landing_root: str, schema, max_files_per_trigger: int | None = None
-                  ) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_root: str, schema, max_files_per_trigger: int | None = None,
+                  file_format: str = "json") -> DataFrame:
     """New files under a landing folder as a stream of raw records (partition folders dropped)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(landing_root).select(*[f.name for f in schema.fields])
+    return reader.format(file_format).load(landing_root).select(*[f.name for f in schema.fields])
+
+
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are read several times, held in storage meanwhile."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _run(stream: DataFrame, fold, checkpoint: str, name: str) -> None:
     """Run ``fold`` on every micro-batch of newly landed files, then stop.
 
-    The micro-batch (bounded by ``maxFilesPerTrigger``) is kept in storage for
-    the duration of its fold, since the fold reads it for several writes, and
-    released afterwards. ``fold`` also gets the stream's id and the batch number:
-    numbers start again with every new checkpoint, the id tells them apart.
+    The micro-batch is bounded by ``maxFilesPerTrigger``. It isn't held in storage: a fold
+    keeps what it reads more than once, which is much less than all landed copies.
+    ``fold`` also gets the stream's id and the batch number: numbers start again with
+    every new checkpoint, the id tells them apart.
     """
     def run_fold(batch: DataFrame, epoch: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fold(batch, stream_id, epoch)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            fold(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), epoch)
 
     query = (stream.writeStream.queryName(name).foreachBatch(run_fold)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -126,7 +133,8 @@ def touched_activities(store: TableStore, incoming: DataFrame) -> tuple[DataFram
 
 
 def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None, track_category_totals: bool = False) -> None:
+                      max_files_per_trigger: int | None = None, track_category_totals: bool = False,
+                      file_format: str = "json") -> None:
     """Fold newly landed activity dump files into ``stg_activities``; optionally keep category totals.
 
     Each micro-batch is refined like the batch job (NULL ids skipped, newest
@@ -139,8 +147,6 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
     """
 
     def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
-        if batch.isEmpty():
-            return
         stamp = datetime.now(timezone.utc)
         incoming = silver.activity_batch(silver.latest_records(batch), stamp)
         before, incoming = touched_activities(store, incoming)
@@ -162,28 +168,30 @@ def ingest_activities(spark: SparkSession, landing_root: str, store: TableStore,
         incoming.unpersist()
         log.info("batch %d merged into %s", epoch, ACTIVITIES)
 
-    _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger), fold, checkpoint,
+    _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger, file_format), fold, checkpoint,
          "ingest_activities")
 
 
 def ingest_gear_history(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None, file_format: str = "json") -> None:
     """Keep ``stg_gears`` equal to the history of every gear reading landed so far."""
-    _keep_per_gear(spark, landing_root, store, checkpoint, GEAR_HISTORY, silver.gear_history, max_files_per_trigger)
+    _keep_per_gear(landed_stream(spark, landing_root, schemas.RAW_GEAR, max_files_per_trigger, file_format),
+                   store, checkpoint, GEAR_HISTORY, silver.gear_history)
 
 
 def track_maintenance_alerts(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
-                             max_files_per_trigger: int | None = None, every_km: int = 500) -> None:
+                             max_files_per_trigger: int | None = None, every_km: int = 500,
+                             file_format: str = "json") -> None:
     """Keep ``maintenance_alerts`` equal to the alerts over every gear reading landed so far.
 
     A late reading corrects the alerts that it changes; no interval is reported twice.
     """
-    _keep_per_gear(spark, landing_root, store, checkpoint, MAINTENANCE_ALERTS,
-                   lambda readings: gear_reports.maintenance_alerts(readings, every_km), max_files_per_trigger)
+    _keep_per_gear(landed_stream(spark, landing_root, schemas.RAW_GEAR, max_files_per_trigger, file_format),
+                   store, checkpoint, MAINTENANCE_ALERTS, lambda readings: gear_reports.maintenance_alerts(readings, every_km))
 
 
-def _keep_per_gear(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str, table: str,
-                   build: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+def _keep_per_gear(stream: DataFrame, store: TableStore, checkpoint: str, table: str,
+                   build: Callable[[DataFrame], DataFrame]) -> None:
     """Keep a table that ``build`` derives from each gear's readings alone up to date.
 
     Each batch's readings are kept under the stream's id and the batch number (a
@@ -192,18 +200,17 @@ def _keep_per_gear(spark: SparkSession, landing_root: str, store: TableStore, ch
     after it), and the other gears' rows are carried over.
     """
     def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        readings = store.add_part(GEAR_READINGS, batch, f"{stream_id}-{epoch}")
-        touched = batch.select(F.col("id")).distinct()
-        rebuilt = build(readings.join(touched, "id", "left_semi"))
-        if store.exists(table):
-            kept = store.read(table).join(touched.withColumnRenamed("id", "GearID"), "GearID", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        store.replace(table, rebuilt)
+        with _kept(batch):
+            readings = store.add_part(GEAR_READINGS, batch, f"{stream_id}-{epoch}")
+            touched = batch.select(F.col("id")).distinct()
+            rebuilt = build(readings.join(touched, "id", "left_semi"))
+            if store.exists(table):
+                kept = store.read(table).join(touched.withColumnRenamed("id", "GearID"), "GearID", "left_anti")
+                rebuilt = kept.unionByName(rebuilt)
+            store.replace(table, rebuilt)
         log.info("batch %d rebuilt %s for the touched gears", epoch, table)
 
-    _run(landed_stream(spark, landing_root, schemas.RAW_GEAR, max_files_per_trigger), fold, checkpoint, table)
+    _run(stream, fold, checkpoint, table)
 
 
 FIRST_LANDINGS = "first_landings"
@@ -212,11 +219,9 @@ NEW_UPLOADS = "new_uploads_by_landing_day"
 
 def first_landing_rows(rows: DataFrame) -> DataFrame:
     """Per activity id, the rows at its smallest ``landed_at``: (id, FirstLandedAt, athlete_id)."""
-    w = Window.partitionBy("id")
-    firsts = rows.where(F.col("id").isNotNull()).select(
-        "id", F.col("landed_at").alias("FirstLandedAt"), "athlete_id",
-        F.min("landed_at").over(w).alias("_min"))
-    return firsts.where(F.col("FirstLandedAt") == F.col("_min")).drop("_min").distinct()
+    per_athlete = rows.where(F.col("id").isNotNull()).groupBy("id", "athlete_id").agg(F.min("landed_at").alias("FirstLandedAt"))
+    firsts = per_athlete.withColumn("_min", F.min("FirstLandedAt").over(Window.partitionBy("id")))
+    return firsts.where(F.col("FirstLandedAt") == F.col("_min")).select("id", "FirstLandedAt", "athlete_id")
 
 
 def daily_new_uploads(first_landings: DataFrame) -> DataFrame:
@@ -226,7 +231,7 @@ def daily_new_uploads(first_landings: DataFrame) -> DataFrame:
 
 
 def track_new_uploads(spark: SparkSession, landing_root: str, store: TableStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, file_format: str = "json") -> None:
     """Maintain first landings per activity and the daily counts of new uploads.
 
     A late file holding an older landing of a known id moves the id to the
@@ -237,29 +242,27 @@ def track_new_uploads(spark: SparkSession, landing_root: str, store: TableStore,
     """
 
     def fold(batch: DataFrame, stream_id: str, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        incoming = first_landing_rows(batch)
-        ids = incoming.select("id").distinct()
-        if store.exists(FIRST_LANDINGS):
-            before = store.read(FIRST_LANDINGS)
-            merged = first_landing_rows(
-                before.select("id", F.col("FirstLandedAt").alias("landed_at"), "athlete_id")
-                .unionByName(incoming.select("id", F.col("FirstLandedAt").alias("landed_at"), "athlete_id")))
-            moved_from = before.join(ids, "id", "left_semi")
-        else:
+        with _kept(first_landing_rows(batch)) as incoming:
             merged, moved_from = incoming, None
-        days = merged.join(ids, "id", "left_semi").select(utc_date(F.col("FirstLandedAt")).alias("LandingDate"))
+            if store.exists(FIRST_LANDINGS):
+                before = store.read(FIRST_LANDINGS)
+                merged = first_landing_rows(before.unionByName(incoming).withColumnRenamed("FirstLandedAt", "landed_at"))
+                moved_from = before.join(incoming.select("id").distinct(), "id", "left_semi")
+            with _kept(merged):
+                count_days(merged, incoming, moved_from)
+                store.replace(FIRST_LANDINGS, merged)
+
+    def count_days(merged: DataFrame, incoming: DataFrame, moved_from: DataFrame | None) -> None:
+        touched = merged.join(incoming.select("id").distinct(), "id", "left_semi")
         if moved_from is not None:
-            days = days.unionByName(moved_from.select(utc_date(F.col("FirstLandedAt")).alias("LandingDate")))
-        days = days.distinct()
+            touched = touched.unionByName(moved_from)
+        days = touched.select(utc_date(F.col("FirstLandedAt")).alias("LandingDate")).distinct()
         recount = daily_new_uploads(
             merged.withColumn("LandingDate", utc_date(F.col("FirstLandedAt"))).join(days, "LandingDate", "left_semi")
             .drop("LandingDate"))
         if store.exists(NEW_UPLOADS):
             recount = store.read(NEW_UPLOADS).join(days, "LandingDate", "left_anti").unionByName(recount)
         store.replace(NEW_UPLOADS, recount)
-        store.replace(FIRST_LANDINGS, merged)
 
-    _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger), fold, checkpoint,
+    _run(landed_stream(spark, landing_root, schemas.RAW_ACTIVITY, max_files_per_trigger, file_format), fold, checkpoint,
          "track_new_uploads")

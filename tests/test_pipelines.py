@@ -353,6 +353,17 @@ def test_many_dumps_land_in_few_files(spark, raw):
     assert _rows(landed.scan_json_lines(spark, root, schemas.RAW_ACTIVITY)) == _rows(many)
 
 
+def test_landed_parquet_files_are_ingested_like_json(spark, store, raw):
+    landing, checkpoint = (tempfile.mkdtemp(prefix="stridewise-test-") for _ in range(2))
+    for stamp in ("20260210", "20260201"):
+        raw.where(F.col("file_name").contains(stamp)).write.mode("append").parquet(landing)
+        ingest.ingest_activities(spark, landing, store, f"{checkpoint}/a", file_format="parquet")
+        ingest.track_new_uploads(spark, landing, store, f"{checkpoint}/u", file_format="parquet")
+    assert _rows(refresh.published_activities(store).drop("LastUpdated")) == _rows(silver.silver_activities(raw, AS_OF).drop("LastUpdated"))
+    days = {r.LandingDate.isoformat(): r.NewActivities for r in store.read(ingest.NEW_UPLOADS).collect()}
+    assert days == {"2026-02-01": 3, "2026-02-10": 3}
+
+
 def test_a_task_lists_many_landed_folders(spark, raw_gears):
     root, tasks = tempfile.mkdtemp(prefix="stridewise-test-"), 4 * spark.sparkContext.defaultParallelism
     many = raw_gears.limit(1).crossJoin(spark.range(3 * tasks).toDF("copy"))
