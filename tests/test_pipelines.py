@@ -13,6 +13,7 @@ from fixtures import activity_rows, gear_rows
 from stridewise import schemas
 from stridewise.operators.merge import merge_latest
 from stridewise.plans import refresh, silver
+from stridewise.session import byte_size
 from stridewise.sources import landed, service, sinks
 from stridewise.sources.tables import TableStore
 from stridewise.streaming import ingest
@@ -378,3 +379,13 @@ def test_a_task_lists_many_landed_folders(spark, raw_gears):
     stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= tasks
     assert _rows(back) == _rows(many)
+
+
+def test_activities_are_sorted_in_small_tasks(spark, store, raw, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before, during = spark.conf.get(setting), []
+    replace = store.replace
+    monkeypatch.setattr(store, "replace", lambda *a, **k: during.append(spark.conf.get(setting)) or replace(*a, **k))
+    refresh.upsert_activities(store, silver.activity_batch(silver.latest_records(raw), AS_OF))
+    assert [byte_size(size) for size in during] == [32 * 2**20] and spark.conf.get(setting) == before
+    assert [byte_size(size) for size in ("134217728b", "16m", "2G", "64kb", "7")] == [2**27, 2**24, 2**31, 2**16, 7]
