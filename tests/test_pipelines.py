@@ -13,6 +13,7 @@ from fixtures import activity_rows, gear_rows
 from stridewise import schemas
 from stridewise.operators.merge import merge_latest
 from stridewise.plans import refresh, silver
+from stridewise.plans.star import Star
 from stridewise.session import byte_size
 from stridewise.sources import landed, service, sinks
 from stridewise.sources.tables import TableStore
@@ -389,3 +390,9 @@ def test_activities_are_sorted_in_small_tasks(spark, store, raw, monkeypatch):
     refresh.upsert_activities(store, silver.activity_batch(silver.latest_records(raw), AS_OF))
     assert [byte_size(size) for size in during] == [32 * 2**20] and spark.conf.get(setting) == before
     assert [byte_size(size) for size in ("134217728b", "16m", "2G", "64kb", "7")] == [2**27, 2**24, 2**31, 2**16, 7]
+
+
+def test_reports_dont_sort_file_names(spark, sf001):
+    plan = Star(spark, sf001).facts("SportCategory")._jdf.queryExecution().optimizedPlan().toString()
+    order = [line for line in plan.splitlines() if "row_number()" in line]
+    assert order and not any("file_name" in line for line in order)
